@@ -22,18 +22,16 @@ def source_duplicate_report(tables: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for name, keys in EXTRACT_KEYS.items():
         df = tables[name]
-        rows = df.agg(F.count(F.lit(1)).alias("rows"))
-        distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
-        distinct_keys = df.select(*keys).distinct().agg(F.count(F.lit(1)).alias("distinct_keys"))
-        part = (rows.withColumn("_k", F.lit(1))
-                .join(distinct_rows.withColumn("_k", F.lit(1)), "_k")
-                .join(distinct_keys.withColumn("_k", F.lit(1)), "_k")
-                .select(F.lit(name).alias("table_name"), "rows", "distinct_rows", "distinct_keys"))
-        parts.append(part)
+        for measure, frame in (("rows", df), ("distinct_rows", df.distinct()),
+                               ("distinct_keys", df.select(*keys).distinct())):
+            parts.append(frame.agg(F.count(F.lit(1)).alias("n"))
+                         .select(F.lit(name).alias("table_name"), F.lit(measure).alias("measure"), "n"))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
-    return out
+    return out.groupBy("table_name").agg(
+        *[F.sum(F.when(F.col("measure") == m, F.col("n"))).cast("long").alias(m)
+          for m in ("rows", "distinct_rows", "distinct_keys")])
 
 
 def _as_text(df: DataFrame, field: T.StructField):

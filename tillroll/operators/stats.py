@@ -50,6 +50,11 @@ def exact_median(df: DataFrame, keys: list[str], value: str, name: str = "median
     bracket and rank only the values inside it, a few per ten thousand of
     the group, so no task holds a whole group.
     """
+    from tillroll.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    # The values are read three times below; materialise them once.
+    df = df.select(*keys, value).checkpoint(eager=True)
     lo_q = 0.5 - 2.0 / SKETCH_ACCURACY
     hi_q = 0.5 + 2.0 / SKETCH_ACCURACY
     bounds = df.groupBy(*keys).agg(

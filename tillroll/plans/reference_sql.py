@@ -509,6 +509,30 @@ SELECT f.receipt_id, f.line_no, f.customer_id, h.ordered_at, mm.seg AS segment_a
 FROM sales_fact f JOIN header h USING (receipt_id) LEFT JOIN mm USING (receipt_id)
 """)
 
+STREAM_STORE_DAILY_TOTALS_SQL = _with("""
+SELECT store_id, order_date, count(DISTINCT receipt_id) AS receipts, count(*) AS lines,
+       CAST(sum(net_amount) AS DECIMAL(28,4)) AS net_amount
+FROM sales_fact GROUP BY ALL
+""")
+
+STREAM_DEDUPE_RECEIPTS_SQL = """
+SELECT receipt_id, shopper_id, store_id, channel, status, payment_method, ordered_at, received_at
+FROM (SELECT *, row_number() OVER (PARTITION BY receipt_id ORDER BY received_at) AS rn FROM receipts) WHERE rn = 1
+"""
+
+PRODUCT_PAIRS_IN_BASKETS_SQL = _with("""
+, items AS (SELECT DISTINCT receipt_id, product_id FROM sales_fact WHERE quantity > 0),
+n AS (SELECT count(DISTINCT receipt_id) AS n FROM items),
+s AS (SELECT product_id, count(*) AS baskets FROM items GROUP BY 1),
+pairs AS (SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS together
+          FROM items a JOIN items b ON a.receipt_id = b.receipt_id AND a.product_id < b.product_id
+          GROUP BY 1, 2 HAVING count(*) >= 20)
+SELECT product_a, product_b, together, CAST(together AS DOUBLE) / n AS support,
+       CAST(together AS DOUBLE) / sa.baskets AS confidence_a_to_b,
+       (CAST(together AS DOUBLE) / n) / ((CAST(sa.baskets AS DOUBLE) / n) * (CAST(sb.baskets AS DOUBLE) / n)) AS lift
+FROM pairs JOIN s sa ON sa.product_id = product_a JOIN s sb ON sb.product_id = product_b, n
+""")
+
 ALL = {
     "initial_warehouse_load": INITIAL_WAREHOUSE_LOAD_SQL,
     "sales_rejects": SALES_REJECTS_SQL,
@@ -559,4 +583,7 @@ ALL = {
     "sales_with_customer_at_sale": SALES_WITH_CUSTOMER_AT_SALE_SQL,
     "stream_assign_load_date": ASSIGN_LOAD_DATE_SQL,
     "stream_sales_incremental": INITIAL_WAREHOUSE_LOAD_SQL,
+    "stream_store_daily_totals": STREAM_STORE_DAILY_TOTALS_SQL,
+    "stream_dedupe_receipts": STREAM_DEDUPE_RECEIPTS_SQL,
+    "product_pairs_in_baskets": PRODUCT_PAIRS_IN_BASKETS_SQL,
 }

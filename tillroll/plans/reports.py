@@ -385,7 +385,11 @@ def product_pairs_in_baskets(fact: DataFrame, min_receipts: int = 20) -> DataFra
     Only products that are themselves in ``min_receipts`` baskets can be in
     such a pair, so baskets are pruned to those before pairing.
     """
-    items = fact.filter(F.col("quantity") > 0).select("receipt_id", "product_id").distinct()
+    from tillroll.session import checkpoint_root
+
+    checkpoint_root(fact.sparkSession)
+    # Baskets are read four times below; materialise them once.
+    items = fact.filter(F.col("quantity") > 0).select("receipt_id", "product_id").distinct().checkpoint(eager=True)
     n_baskets = items.select("receipt_id").distinct().count()
     support = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("_s"))
     frequent = support.filter(F.col("_s") >= min_receipts)
