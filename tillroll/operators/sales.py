@@ -93,9 +93,17 @@ def line_amounts(quantity: Column, unit_price: Column, discount: Column) -> dict
     }
 
 
-def candidate_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
-    """Distinct lines of arrived receipts, joined to their header (shuffled once, on receipt_id)."""
-    return lines.join(headers, "receipt_id", "inner")
+def candidate_lines(headers: DataFrame, receipt_lines: DataFrame) -> DataFrame:
+    """Distinct lines of the receipts in ``headers``, each joined to its header.
+
+    Lines are joined first and collapsed after: the join already places
+    every line of a receipt in one partition (hash of ``receipt_id``), so
+    collapsing re-sends on ``(receipt_id, line_no)`` needs no second
+    shuffle, and when ``headers`` is a small batch the join filters the
+    lines before anything is shuffled.
+    """
+    lines = receipt_lines.select(*LINE_COLUMNS)
+    return lines.join(headers, "receipt_id", "inner").dropDuplicates(["receipt_id", "line_no"])
 
 
 def classify(candidates: DataFrame, customer_keys: DataFrame, product_keys: DataFrame) -> DataFrame:
@@ -149,7 +157,7 @@ def build_sales(receipts: DataFrame, receipt_lines: DataFrame, customer_keys: Da
                 product_keys: DataFrame, seen_before: dt.datetime | None = None) -> DataFrame:
     """Every distinct line of an arrived receipt, classified, with header columns."""
     headers = receipt_headers(receipts, seen_before)
-    return classify(candidate_lines(headers, distinct_lines(receipt_lines)), customer_keys, product_keys)
+    return classify(candidate_lines(headers, receipt_lines), customer_keys, product_keys)
 
 
 def sales_fact(receipts: DataFrame, receipt_lines: DataFrame, customer_keys: DataFrame,

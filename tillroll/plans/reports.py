@@ -423,10 +423,10 @@ def fact_dimension_integrity(fact: DataFrame, dim_customer: DataFrame, dim_produ
 def reconcile_fact_to_sources(ex, fact: DataFrame, rejects: DataFrame) -> DataFrame:
     """Per order month: source lines against fact and rejects, with value totals."""
     from tillroll.functions.schedule import yyyymm
-    from tillroll.operators.sales import candidate_lines, distinct_lines, line_amounts, receipt_headers
+    from tillroll.operators.sales import candidate_lines, line_amounts, receipt_headers
 
     headers = receipt_headers(ex.receipts).withColumn("order_month", yyyymm(F.to_date("ordered_at")))
-    source = candidate_lines(headers.select("receipt_id", "order_month"), distinct_lines(ex.receipt_lines))
+    source = candidate_lines(headers.select("receipt_id", "order_month"), ex.receipt_lines)
     net = line_amounts(F.col("quantity"), F.col("unit_price"), F.col("discount"))["net_amount"]
     src = source.groupBy("order_month").agg(
         F.count(F.lit(1)).alias("source_lines"),
