@@ -105,6 +105,11 @@ def reject_summary_by_run(spark: SparkSession, source_dir: str) -> DataFrame:
     return backfill.reject_summary_by_run(_ex(spark, source_dir))
 
 
+def reject_aging(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines still rejected after the last arrival's run, by reason and days waited."""
+    return backfill.reject_aging(_ex(spark, source_dir))
+
+
 def retry_sales_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Retry the rejects of an early run once the dimensions hold every key."""
     ex = _ex(spark, source_dir)

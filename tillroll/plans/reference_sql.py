@@ -533,6 +533,23 @@ SELECT product_a, product_b, together, CAST(together AS DOUBLE) / n AS support,
 FROM pairs JOIN s sa ON sa.product_id = product_a JOIN s sb ON sb.product_id = product_b, n
 """)
 
+REJECT_AGING_SQL = _with("""
+, fc AS (SELECT shopper_id, greatest(CAST(min(updated_at) + INTERVAL 12 HOUR AS DATE), DATE '2015-03-12') AS cr
+         FROM shoppers GROUP BY 1),
+fp AS (SELECT product_id, greatest(CAST(min(updated_at) + INTERVAL 12 HOUR AS DATE), DATE '2015-03-12') AS pr
+       FROM products GROUP BY 1),
+last AS (SELECT greatest(CAST(max(received_at) + INTERVAL 12 HOUR AS DATE), DATE '2015-03-12') AS e FROM receipts),
+t AS (SELECT c.*, greatest(CAST(c.first_received_at + INTERVAL 12 HOUR AS DATE), DATE '2015-03-12') AS arrival,
+             fc.cr, fp.pr, last.e
+      FROM classified c LEFT JOIN fc ON fc.shopper_id = c.shopper_id LEFT JOIN fp ON fp.product_id = c.product_id, last),
+w AS (SELECT *, CASE WHEN quantity IS NOT NULL AND unit_price IS NOT NULL AND (shopper_id IS NULL OR cr IS NOT NULL)
+                      AND pr IS NOT NULL THEN greatest(arrival, COALESCE(cr, arrival), pr) END AS load_run FROM t)
+SELECT CASE WHEN shopper_id IS NOT NULL AND (cr IS NULL OR cr > e) THEN 'unknown_customer'
+            WHEN pr IS NULL OR pr > e THEN 'unknown_product' ELSE 'invalid_line' END AS reason,
+       CAST(e - arrival AS INTEGER) AS days_waiting, count(*) AS lines, count(DISTINCT receipt_id) AS receipts
+FROM w WHERE arrival <= e AND (load_run IS NULL OR load_run > e) GROUP BY ALL
+""")
+
 ALL = {
     "initial_warehouse_load": INITIAL_WAREHOUSE_LOAD_SQL,
     "sales_rejects": SALES_REJECTS_SQL,
@@ -586,4 +603,5 @@ ALL = {
     "stream_store_daily_totals": STREAM_STORE_DAILY_TOTALS_SQL,
     "stream_dedupe_receipts": STREAM_DEDUPE_RECEIPTS_SQL,
     "product_pairs_in_baskets": PRODUCT_PAIRS_IN_BASKETS_SQL,
+    "reject_aging": REJECT_AGING_SQL,
 }
