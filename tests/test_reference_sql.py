@@ -15,3 +15,17 @@ def test_matches_reference_sql(spark, small_dir, name):
     job = getattr(queries, name)
     problems = compare(job(spark, small_dir), small_dir, reference_sql.ALL[name], FLOATS)
     assert not problems, "\n".join(problems)
+
+
+# Jobs most exposed to nulls, repeated rows and repeated keys, checked on the copy that has them.
+ODD_CASES = ["initial_warehouse_load", "sales_rejects", "backfill_daily_runs", "reject_aging", "customer_dim_history",
+             "current_shopper_versions", "validate_receipts", "validate_receipt_lines", "distinct_receipt_lines",
+             "promo_code_usage", "source_duplicate_report", "insert_missing_categories"]
+
+
+@pytest.mark.parametrize("name", ODD_CASES)
+def test_matches_reference_sql_on_odd_rows(spark, data_root, name):
+    source = f"{data_root}/odd"
+    job = getattr(queries, name)
+    problems = compare(job(spark, source), source, reference_sql.ALL[name], FLOATS)
+    assert not problems, "\n".join(problems)
