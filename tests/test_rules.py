@@ -124,3 +124,25 @@ def test_insert_missing_pairs(spark):
     assert rows == [("a", 1, False), ("a", 2, True)]
     twice = catalog.insert_missing_categories(once.drop("added"), candidates, run_at)
     assert twice.filter("added").count() == 0
+
+
+def test_refresh_sales_fact_is_insert_only(spark):
+    from tillroll.operators.sales import FACT_SALES, refresh_sales_fact
+
+    ex = demo_extracts(spark)
+    star = build_star(ex)
+    empty = spark.createDataFrame([], FACT_SALES)
+    new_rows, rejects = refresh_sales_fact(empty, ex.receipts, ex.receipt_lines, star.dim_customer, star.dim_product)
+    assert sorted(tuple(r) for r in new_rows.collect()) == sorted(tuple(r) for r in star.fact_sales.collect())
+    assert rejects.count() == 2
+    again, rejects_again = refresh_sales_fact(new_rows, ex.receipts, ex.receipt_lines, star.dim_customer,
+                                              star.dim_product)
+    assert again.count() == 0 and rejects_again.count() == 2
+
+
+def test_daily_batches_on_any_frame(spark):
+    df = spark.createDataFrame([(1, ts("2015-03-12 12:00:00")), (2, ts("2015-03-10 09:00:00"))],
+                               "event_id long, ts timestamp_ntz")
+    tagged = {r["event_id"]: r["load_date"] for r in batches.daily_batches(df, "ts").collect()}
+    assert tagged == {1: dt.date(2015, 3, 13), 2: dt.date(2015, 3, 12)}
+    assert [r["event_id"] for r in batches.daily_batches(df, "ts", only="2015-03-12").collect()] == [2]

@@ -10,16 +10,28 @@ from pyspark.sql import functions as F
 from tillroll.functions.schedule import FIRST_RUN, LAST_RUN, RUN_AT, batch_filter, load_date, raw_run_date
 
 
+def daily_batches(df: DataFrame, ts_col: str, run_at: str = RUN_AT, first_run=FIRST_RUN, last_run=LAST_RUN,
+                  only: dt.date | str | None = None) -> DataFrame:
+    """Tag any DataFrame with ``load_date``, the daily run that picks up each row.
+
+    With ``only``, keep the rows of that one run instead; the filter is a
+    plain range on ``ts_col`` so it reaches the file scan.
+    """
+    if only is not None:
+        return df.filter(batch_filter(ts_col, only, run_at, first_run))
+    return df.withColumn("load_date", load_date(ts_col, run_at, first_run, last_run))
+
+
 def assign_load_date(receipts: DataFrame, run_at: str = RUN_AT, first_run=FIRST_RUN, last_run=LAST_RUN) -> DataFrame:
     """Every receipt row with the date of the run that picks it up (repeats kept)."""
-    return receipts.select("receipt_id", "received_at",
-                           load_date("received_at", run_at, first_run, last_run).alias("load_date"))
+    return daily_batches(receipts, "received_at", run_at, first_run, last_run) \
+        .select("receipt_id", "received_at", "load_date")
 
 
 def select_run_batch(receipts: DataFrame, run_date: dt.date | str, run_at: str = RUN_AT,
                      first_run=FIRST_RUN) -> DataFrame:
     """The receipt rows run ``run_date`` picks up, as a range filter on ``received_at``."""
-    return receipts.filter(batch_filter("received_at", run_date, run_at, first_run))
+    return daily_batches(receipts, "received_at", run_at, first_run, only=run_date)
 
 
 def daily_batch_sizes(receipts: DataFrame, receipt_lines: DataFrame) -> DataFrame:

@@ -179,3 +179,27 @@ def new_sales_rows(current_fact: DataFrame, classified: DataFrame, run_date: dt.
     fact = to_fact(classified.filter(F.col("reason").isNull()), run_date)
     keys = current_fact.select("order_month", "receipt_id", "line_no")
     return fact.join(keys, ["order_month", "receipt_id", "line_no"], "left_anti")
+
+
+def refresh_sales_fact(current_fact: DataFrame, receipts: DataFrame, receipt_lines: DataFrame,
+                       dim_customer: DataFrame, dim_product: DataFrame,
+                       run_date: dt.date | None = None) -> tuple[DataFrame, DataFrame]:
+    """The sales step as a pure function: ``(new_rows, rejects)`` for one run.
+
+    Considers every receipt seen before ``run_date`` noon (all receipts
+    without a date), checks its distinct lines against both dimensions,
+    and returns the loadable lines not yet in ``current_fact`` (insert-only)
+    and the lines that cannot load, with their first reason.  Lines already
+    in the fact are in neither output.
+    """
+    from tillroll.functions.schedule import cutoff
+
+    seen_before = cutoff(run_date) if run_date is not None else None
+    classified = build_sales(receipts, receipt_lines, dim_customer.select("customer_id"),
+                             dim_product.select("product_id"), seen_before)
+    classified = classified.withColumn("order_month", yyyymm(F.to_date("ordered_at")))
+    pending = classified.join(current_fact.select("order_month", "receipt_id", "line_no"),
+                              ["order_month", "receipt_id", "line_no"], "left_anti")
+    new_rows = to_fact(pending.filter(F.col("reason").isNull()), run_date)
+    rejects = to_rejects(pending.filter(F.col("reason").isNotNull()))
+    return new_rows, rejects
