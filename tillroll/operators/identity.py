@@ -4,8 +4,9 @@ Two current shoppers are linked when their normalised emails match, or
 their normalised names and cities match; clusters are the connected groups
 of that relation.  Links are never materialised pairwise: every shopper is
 tied to the smallest label in each of its groups, and labels are spread
-by alternating grouped minimums until nothing changes, which is the
-connected-components fixpoint with work linear in the number of shoppers.
+by alternating grouped minimums, with pointer jumping (a shopper adopts its
+label's own label) so chains shrink by half each round, until nothing
+changes.  Each round is linear in the number of shoppers.
 """
 
 from __future__ import annotations
@@ -61,6 +62,10 @@ def connected_labels(members: DataFrame, group_cols: list[str]) -> DataFrame:
                 offered = member.join(group_min, "g").groupBy("id").agg(F.min("_m").alias("_m"))
                 labels = labels.join(offered, "id", "left").select(
                     "id", F.least("label", F.coalesce("_m", F.col("label"))).alias("label"))
+            # Pointer jumping: adopt the label of one's label, halving label chains.
+            parents = labels.select(F.col("id").alias("label"), F.col("label").alias("_p"))
+            labels = labels.join(parents, "label", "left").select(
+                "id", F.least("label", F.coalesce("_p", F.col("label"))).alias("label"))
         labels = labels.checkpoint(eager=True)
         changed = labels.join(previous.withColumnRenamed("label", "_old"), "id") \
             .filter(F.col("label") != F.col("_old")).limit(1).count()
