@@ -1,7 +1,6 @@
 """Jobs without an exact statement, checked against exact computations."""
 
 import duckdb
-from pyspark.sql import functions as F
 
 from tests.oracle import duckdb_rows
 from tillroll.plans import queries, reference_sql

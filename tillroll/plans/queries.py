@@ -15,10 +15,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.schedule import FIRST_RUN, cutoff, load_date
+from tillroll.functions.schedule import load_date
 from tillroll.operators import batches, catalog, checks, dimensions, identity, profiling
-from tillroll.operators.dimensions import CUSTOMER_DIM, PRODUCT_DIM
-from tillroll.operators.sales import FACT_COLUMNS, receipt_headers
+from tillroll.operators.sales import receipt_headers
 from tillroll.plans import backfill, reports
 from tillroll.plans.star import build_star
 from tillroll.plans.stores import build_store_dim as _store_dim
