@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.cleaning import SEGMENTS, code
+from tillroll.functions.joins import bounded_broadcast
 
 
 def _rules(df: DataFrame, keys: list[str], rules: dict, name: str = "rule") -> DataFrame:
@@ -22,7 +23,7 @@ def validate_shoppers(shoppers: DataFrame, countries: DataFrame) -> DataFrame:
     """Shopper rows with a missing name, unknown country or unknown segment."""
     rows = shoppers.distinct()
     codes = countries.select(F.col("country_code").alias("_cc")).distinct().withColumn("_known", F.lit(True))
-    joined = rows.join(F.broadcast(codes), code("country_code") == F.col("_cc"), "left")
+    joined = rows.join(bounded_broadcast(codes), code("country_code") == F.col("_cc"), "left")
     rules = {
         "missing_name": F.col("shopper_name").isNull() | (F.trim(F.regexp_replace("shopper_name", r"\s", " ")) == ""),
         "unknown_country": F.col("country_code").isNotNull() & F.col("_known").isNull(),
@@ -55,7 +56,7 @@ def validate_receipts(receipts: DataFrame, stores: DataFrame, shoppers: DataFram
     store_ids = stores.select(F.col("store_id").alias("_sid")).distinct().withColumn("_store_known", F.lit(True))
     shopper_ids = shoppers.select(F.col("shopper_id").alias("_shid")).distinct() \
         .withColumn("_shopper_known", F.lit(True))
-    rows = (receipts.join(F.broadcast(store_ids), F.col("store_id") == F.col("_sid"), "left")
+    rows = (receipts.join(bounded_broadcast(store_ids), F.col("store_id") == F.col("_sid"), "left")
             .join(shopper_ids, F.col("shopper_id") == F.col("_shid"), "left"))
     def changes(c: str):
         # Differs between rows, nulls included: two values, or a value beside a null.

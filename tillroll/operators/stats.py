@@ -37,6 +37,7 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position")
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    # One row per partition of the sort: bounded by the partition count, not the data.
     return (tagged.join(F.broadcast(offsets), "_pid")
             .withColumn(name, F.col("_offset") + local + 1)
             .drop("_pid", "_mid", "_offset"))
