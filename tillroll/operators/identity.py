@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.dimensions import current_shopper_versions
 
 # Check convergence (and cut lineage) after this many label rounds.
-ROUNDS_PER_CHECK = 2
+ROUNDS_PER_CHECK = 1
 MAX_ROUNDS = 200
 
 
