@@ -146,3 +146,16 @@ def test_daily_batches_on_any_frame(spark):
     tagged = {r["event_id"]: r["load_date"] for r in batches.daily_batches(df, "ts").collect()}
     assert tagged == {1: dt.date(2015, 3, 13), 2: dt.date(2015, 3, 12)}
     assert [r["event_id"] for r in batches.daily_batches(df, "ts", only="2015-03-12").collect()] == [2]
+
+
+def test_history_rerun_closes_open_rows(spark):
+    ex = demo_extracts(spark)
+    early = ex.shoppers.filter(F.col("updated_at") < F.lit("2015-03-13").cast("timestamp_ntz"))
+    stored = dimensions.customer_dim_history(early, ex.countries)
+    assert stored.filter("customer_id = 1").collect()[0]["is_current"]
+    extended = dimensions.close_history(stored, ex.shoppers, ex.countries)
+    full = dimensions.customer_dim_history(ex.shoppers, ex.countries)
+    assert sorted(tuple(r) for r in extended.collect()) == sorted(tuple(r) for r in full.collect())
+    first = extended.filter("customer_id = 1").orderBy("valid_from").collect()
+    assert [r["is_current"] for r in first] == [False, True]
+    assert first[0]["valid_to"] == first[1]["valid_from"]
