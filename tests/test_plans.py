@@ -21,7 +21,7 @@ READ_ONLY = [
     "customer_running_net", "store_month_over_month", "store_daily_moving_average", "customer_purchase_gaps",
     "cohort_retention_monthly", "customer_rfm_scores", "inactive_customers", "approx_distinct_customers_by_month",
     "approx_basket_value_quantiles", "approx_top_products", "product_pairs_in_baskets", "price_deviation_lines",
-    "sales_with_customer_at_sale", "forecast_store_daily_net",
+    "sales_with_customer_at_sale", "forecast_store_daily_net", "store_weekday_profile",
 ]
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 

@@ -7,7 +7,7 @@ from tillroll.plans import queries
 from tillroll.plans import reference_sql
 
 FLOATS = ("share", "share_of_region", "mean_value", "median_value", "return_rate", "growth", "avg_7d",
-          "mean_gap_days", "retention", "delta", "ratio", "support", "confidence_a_to_b", "lift")
+          "mean_gap_days", "retention", "delta", "ratio", "support", "confidence_a_to_b", "lift", "mean_day_net")
 
 
 @pytest.mark.parametrize("name", sorted(reference_sql.ALL))

@@ -385,6 +385,10 @@ def sales_with_customer_at_sale(spark, source_dir):
     return reports.sales_with_customer_at_sale(star.fact_sales, receipt_headers(ex.receipts), ex.shoppers)
 
 
+def store_weekday_profile(spark, source_dir):
+    return reports.store_weekday_profile(_fact(spark, source_dir)[1].fact_sales)
+
+
 def forecast_store_daily_net(spark, source_dir):
     return reports.forecast_store_daily_net(_fact(spark, source_dir)[1].fact_sales)
 

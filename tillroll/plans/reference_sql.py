@@ -550,6 +550,16 @@ SELECT CASE WHEN shopper_id IS NOT NULL AND (cr IS NULL OR cr > e) THEN 'unknown
 FROM w WHERE arrival <= e AND (load_run IS NULL OR load_run > e) GROUP BY ALL
 """)
 
+STORE_WEEKDAY_PROFILE_SQL = _with("""
+, d AS (SELECT store_id, order_date AS day, sum(net_amount) AS day_net FROM sales_fact GROUP BY ALL),
+span AS (SELECT store_id, min(day) AS a, max(day) AS b FROM d GROUP BY store_id),
+days AS (SELECT store_id, CAST(unnest(generate_series(a, b, INTERVAL 1 DAY)) AS DATE) AS day FROM span),
+filled AS (SELECT store_id, day, COALESCE(d.day_net, 0) AS day_net FROM days LEFT JOIN d USING (store_id, day))
+SELECT store_id, CAST(isodow(day) AS INTEGER) AS iso_weekday, count(*) AS days,
+       count(*) FILTER (WHERE day_net <> 0) AS trading_days, avg(CAST(day_net AS DOUBLE)) AS mean_day_net
+FROM filled GROUP BY ALL
+""")
+
 ALL = {
     "initial_warehouse_load": INITIAL_WAREHOUSE_LOAD_SQL,
     "sales_rejects": SALES_REJECTS_SQL,
@@ -604,4 +614,5 @@ ALL = {
     "stream_dedupe_receipts": STREAM_DEDUPE_RECEIPTS_SQL,
     "product_pairs_in_baskets": PRODUCT_PAIRS_IN_BASKETS_SQL,
     "reject_aging": REJECT_AGING_SQL,
+    "store_weekday_profile": STORE_WEEKDAY_PROFILE_SQL,
 }

@@ -509,3 +509,15 @@ def forecast_store_daily_net(fact: DataFrame, horizon_days: int = 28, weeks: int
     return future.withColumn("_wd", F.weekday("day")).join(profile, ["store_id", "_wd"], "left").select(
         "store_id", "day", F.coalesce("forecast_net", F.lit(0.0)).alias("forecast_net"),
         F.coalesce("history_days", F.lit(0)).cast("long").alias("history_days"))
+
+
+def store_weekday_profile(fact: DataFrame) -> DataFrame:
+    """Each store's mean daily net sales per ISO weekday, days without sales counting as zero.
+
+    The weekly shape of a store's trade, the input a staffing plan reads.
+    """
+    daily = store_daily_net(fact)
+    return daily.groupBy("store_id", iso_weekday("day").alias("iso_weekday")).agg(
+        F.count(F.lit(1)).alias("days"),
+        F.count(F.when(F.col("day_net") != 0, 1)).alias("trading_days"),
+        F.avg(F.col("day_net").cast("double")).alias("mean_day_net"))
