@@ -127,6 +127,14 @@ def merge_receipt_corrections(spark: SparkSession, source_dir: str) -> DataFrame
     return wh.merge_corrections(ex)
 
 
+def fact_partition_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Audit every month of a first load's stored fact against the expected lines and totals."""
+    ex = _ex(spark, source_dir)
+    wh = _warehouse(spark, "audit")
+    wh.run(ex)
+    return wh.audit_fact(ex)
+
+
 # -- dimensions ---------------------------------------------------------------
 def refresh_customer_dim(spark: SparkSession, source_dir: str) -> DataFrame:
     """Type 1 refresh from all shoppers of the dimension as it stood at ``PREVIOUS_DIM_MOMENT``."""
