@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import itertools
 import re
+from array import array
 from collections.abc import Iterable
 from functools import lru_cache
 
@@ -33,9 +34,9 @@ from tillroll.llm.vocabularies import PIECES, vocabulary_path
 MARK = "▁"
 MARKED_WORD = re.compile(f"{MARK}+[^{MARK}]*")
 # Distinct words that each Python process remembers from one batch to the next.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 # Words are gathered for one trie from so much text.
-TRIE_BYTES = 16 << 20
+TRIE_BYTES = 4 << 20
 NO_MERGE = 1 << 30
 
 
@@ -68,7 +69,7 @@ class PieceModel:
                 for character in reversed(piece):
                     node = node.setdefault(character, {})
                 node[""] = r
-        self.words: dict[str, np.ndarray] = {}
+        self.words: dict[str, bytes] = {}
 
     def _halves(self, piece: str) -> tuple[int, int] | None:
         """The last two pieces left when ``piece`` is merged from its characters; none if merging stops early."""
@@ -101,8 +102,8 @@ class PieceModel:
             else:
                 limit, right = right + 1, inner_right
 
-    def encode_words(self, distinct: Iterable[str]) -> dict[str, np.ndarray]:
-        """Piece ids of each word."""
+    def encode_words(self, distinct: Iterable[str]) -> dict[str, bytes]:
+        """Piece ids of each word, as 32-bit integers in a row."""
         suffixes, fits, ids, length = self.suffixes, self.fits, self.ids, [len(p) for p in self.pieces]
         out, before = {}, ""
         # For each prefix length: the last piece of the prefix's encoding (-1: a character that no piece has).
@@ -143,20 +144,23 @@ class PieceModel:
                 else:
                     found.append(ids[piece])
                     end -= length[piece]
-            out[word] = np.array(found[::-1], np.int32)
+            out[word] = array("i", found[::-1]).tobytes()
             before = word
         return out
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        marked = [MARKED_WORD.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
-        new = set(itertools.chain.from_iterable(marked)).difference(self.words)
+        """Piece ids of each text."""
+        texts = [MARK + t.replace(" ", MARK) if t else "" for t in texts]
+        distinct: set[str] = set()
+        for text in texts:
+            distinct.update(MARKED_WORD.findall(text))
+        new = distinct.difference(self.words)
         if len(self.words) + len(new) > REMEMBERED:
-            self.words = {}
-            new = set(itertools.chain.from_iterable(marked))
+            self.words, new = {}, distinct
         if len(self.fits) > 4 * REMEMBERED:
             self.fits = {}
         self.words |= self.encode_words(new)
-        return [np.concatenate([self.words[w] for w in ws]) if ws else np.empty(0, np.int32) for ws in marked]
+        return [np.frombuffer(b"".join(map(self.words.__getitem__, MARKED_WORD.findall(text))), np.int32) for text in texts]
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.surface.__getitem__, ids.tolist())).decode(errors="replace").removeprefix(" ")

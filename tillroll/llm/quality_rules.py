@@ -46,23 +46,23 @@ def repeated_words(words: Column) -> Column:
     Windows are packed into one long each, hash above and position below,
     so a primitive sort brings equal windows together.
     """
-    def repeats(w):
-        below = F.expr("1L") * F.pow(F.lit(2.0), F.length(F.bin(F.size(w)))).cast("long") - 1
-        above = F.bitwise_not(below)
+    def repeats(w, above):
         packed = F.transform(F.sequence(F.lit(0), F.size(w) - WINDOW), lambda i: F.xxhash64(
-            *[F.get(w, i + k) for k in range(WINDOW)]).bitwiseAND(above).bitwiseOR(i.cast("long")))
+            F.slice(w, i + 1, WINDOW)).bitwiseAND(above).bitwiseOR(i.cast("long")))
 
         def covered(s):
-            same = lambda x, y: x.bitwiseAND(above) == y.bitwiseAND(above)
+            same = lambda x, y: x.bitwiseXOR(y).bitwiseAND(above) == 0
             found = F.filter(s, lambda x, i: same(x, F.get(s, i + 1)) | ((i > 0) & same(x, F.get(s, i - 1))))
-            starts = F.sort_array(F.transform(found, lambda x: x.bitwiseAND(below)))
+            starts = F.sort_array(F.transform(found, lambda x: x.bitwiseAND(F.bitwise_not(above))))
             return F.aggregate(starts, F.struct(F.lit(-WINDOW).cast("long").alias("last"), F.lit(0).cast("long").alias("n")),
                                lambda a, p: F.struct(p.alias("last"), (a.n + F.least(F.lit(WINDOW), p - a["last"])).alias("n")),
                                lambda a: a.n)
 
         return F.when(F.size(w) > WINDOW, let(F.sort_array(packed), covered)).otherwise(F.lit(0).cast("long"))
 
-    return let(words, repeats)
+    # All bits above those that the last position needs.
+    above = lambda w: F.bitwise_not(F.pow(F.lit(2.0), F.length(F.bin(F.size(w)))).cast("long") - 1)
+    return let(words, lambda w: let(above(w), lambda bits: repeats(w, bits)))
 
 
 def measures(text: str = "text") -> dict[str, Column]:
@@ -151,11 +151,9 @@ def choose_cutoffs(measured: DataFrame, labels: DataFrame, risk: float = RISK, e
 
 def judge(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """Add ``kept``: false for texts that fail the base rules or are above a cutoff of their stratum."""
-    within = F.lit(True)
-    for rule in RULES:
-        within = within & F.coalesce(F.col(rule) <= F.col(f"max_{rule}"), F.lit(True))
-    return measured.join(bounded_broadcast(cutoffs), "stratum", "left") \
-        .withColumn("kept", ~F.col("base_failed") & within).drop(*cutoffs.columns[1:])
+    # One number instead of a conjunction, parts of which would be pushed down and measure every text again.
+    faults = F.greatest(F.col("base_failed").cast("int"), *[F.coalesce(F.col(r) > F.col(f"max_{r}"), F.lit(False)).cast("int") for r in RULES])
+    return measured.join(bounded_broadcast(cutoffs), "stratum", "left").withColumn("kept", faults == 0).drop(*cutoffs.columns[1:])
 
 
 def document_verdicts(documents: DataFrame, labels: DataFrame) -> DataFrame:
