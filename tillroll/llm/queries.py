@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import jaccard_join, mixing, pieces, quality_rules, secret_scan
+from tillroll.llm import (jaccard_join, language_id, markov_model, mixing, permutation_index, pieces, quality_model, quality_rules,
+                          secret_scan, sharding)
+from tillroll.llm.text import fold_of
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -42,3 +44,32 @@ def document_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
     """Piece ids of every document, and the text that they decode to."""
     encoded = pieces.encode(table(spark, source_dir, "documents"))
     return pieces.decode(encoded.withColumn("n_pieces", F.size("piece_ids")))
+
+
+def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shard of every document when shards hold at most 64 MB of text."""
+    return sharding.document_shards(table(spark, source_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted language of every document, learnt from four of five folds."""
+    documents = table(spark, source_dir, "documents")
+    filters = language_id.learn(documents.filter(fold_of("doc_id", 5) != 0))
+    return language_id.identify(documents, filters).withColumn("held_out", fold_of("doc_id", 5) == 0)
+
+
+def document_quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality score of every document, learnt from the labels of four of five folds."""
+    labels = table(spark, source_dir, "labels").filter(fold_of("doc_id", 5) != 0)
+    return quality_model.score(table(spark, source_dir, "documents"), labels).select(
+        "doc_id", (fold_of("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def embedding_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twenty nearest vectors of every twentieth embedding."""
+    return permutation_index.nearest_neighbours(table(spark, source_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def document_probabilities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log10 probability of every document under a language model of nine of ten folds."""
+    return markov_model.score(table(spark, source_dir, "documents"), fold_of("doc_id", 10) == 0)
