@@ -34,7 +34,7 @@ from tillroll.llm.vocabularies import PIECES, vocabulary_path
 MARK = "▁"
 MARKED_WORD = re.compile(f"{MARK}+[^{MARK}]*")
 # Distinct words that each Python process remembers from one batch to the next.
-REMEMBERED = 200_000
+REMEMBERED = 150_000
 # Words are gathered for one trie from so much text.
 TRIE_BYTES = 4 << 20
 NO_MERGE = 1 << 30
@@ -157,7 +157,7 @@ class PieceModel:
         new = distinct.difference(self.words)
         if len(self.words) + len(new) > REMEMBERED:
             self.words, new = {}, distinct
-        if len(self.fits) > 4 * REMEMBERED:
+        if len(self.fits) > 2 * REMEMBERED:
             self.fits = {}
         self.words |= self.encode_words(new)
         return [np.frombuffer(b"".join(map(self.words.__getitem__, MARKED_WORD.findall(text))), np.int32) for text in texts]

@@ -32,7 +32,8 @@ CAPITALS, REPEATED = 0, 1
 # The network learns from at most so many labelled documents, a fifth of them for the temperature.
 MAX_LABELLED = 20_000
 HIDDEN = 24
-EPOCHS = 60
+STEPS = 4000
+BATCH = 256
 _RANDOM = np.random.default_rng(17)
 PLACES = np.argsort(_RANDOM.random((SLOTS, DIMENSIONS)), 1)[:, :NONZERO]
 SIGNS = _RANDOM.choice([-1.0, 1.0], (SLOTS, NONZERO))
@@ -134,19 +135,18 @@ def train(x: np.ndarray, y: np.ndarray) -> Network:
     net = Network(x.mean(0) if len(x) else np.zeros(x.shape[1]), scale, layers)
     held = np.arange(len(x)) % 5 == 0
     fit_x, fit_y = x[~held], y[~held]
-    first, second, step = [np.zeros_like(w) for w in layers], [np.zeros_like(w) for w in layers], 0
-    for _ in range(EPOCHS if len(fit_x) else 0):
-        for rows in np.array_split(random.permutation(len(fit_x)), -(-len(fit_x) // 256)):
-            step += 1
-            logit, hidden = net.logits(fit_x[rows])
-            error = ((1 / (1 + np.exp(-np.clip(logit, -50, 50)))) - fit_y[rows])[:, None] / len(rows)
-            back = error @ layers[2].T * (1 - hidden ** 2)
-            inputs = (fit_x[rows] - net.mean) / scale
-            slopes = [inputs.T @ back + 1e-4 * layers[0], back.sum(0), hidden.T @ error + 1e-4 * layers[2], error.sum(0)]
-            for w, m, v, g in zip(layers, first, second, slopes):
-                m += 0.1 * (g - m)
-                v += 0.001 * (g * g - v)
-                w -= 0.003 * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-8)
+    first, second = [np.zeros_like(w) for w in layers], [np.zeros_like(w) for w in layers]
+    for step in range(1, STEPS + 1 if len(fit_x) else 1):
+        rows = random.integers(0, len(fit_x), BATCH)
+        logit, hidden = net.logits(fit_x[rows])
+        error = ((1 / (1 + np.exp(-np.clip(logit, -50, 50)))) - fit_y[rows])[:, None] / BATCH
+        back = error @ layers[2].T * (1 - hidden ** 2)
+        inputs = (fit_x[rows] - net.mean) / scale
+        slopes = [inputs.T @ back + 1e-4 * layers[0], back.sum(0), hidden.T @ error + 1e-4 * layers[2], error.sum(0)]
+        for w, m, v, g in zip(layers, first, second, slopes):
+            m += 0.1 * (g - m)
+            v += 0.001 * (g * g - v)
+            w -= 0.003 * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-8)
     if held.any():
         logit, target = net.logits(x[held])[0], y[held]
         loss = lambda t: np.logaddexp(0, np.where(target == 1, -logit, logit) / t).mean()
