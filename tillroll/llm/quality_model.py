@@ -86,7 +86,7 @@ def word_vectors(documents: DataFrame) -> np.ndarray:
     unit = lambda x: x / np.maximum(1e-9, np.linalg.norm(x, axis=1, keepdims=True))
     own = np.zeros((SLOTS, DIMENSIONS))
     np.put_along_axis(own, PLACES, SIGNS, 1)
-    weight = 1 / np.sqrt(1 + 1000 * count / max(1.0, count.sum()))
+    weight = 1 / np.sqrt(1 + 50 * count / max(1.0, count.sum()))
     return ((unit(context) + unit(own)) * weight).astype(np.float32)
 
 
