@@ -35,15 +35,15 @@ def select_run_batch(receipts: DataFrame, run_date: dt.date | str, run_at: str =
 
 
 def daily_batch_sizes(receipts: DataFrame, receipt_lines: DataFrame) -> DataFrame:
-    """Header rows, new receipts, later rows and new lines of every run."""
+    """Header rows, new receipts, later rows (corrections and re-sends) and new lines of every run."""
     first = receipts.groupBy("receipt_id").agg(F.min("received_at").alias("_first"))
     rows = receipts.select("receipt_id", "received_at").join(first, "receipt_id")
     tagged = rows.select(load_date("received_at").alias("load_date"),
                          (F.col("received_at") == F.col("_first")).alias("_is_first"), "receipt_id")
     per = tagged.groupBy("load_date").agg(
         F.count(F.lit(1)).alias("header_rows"),
-        F.count_distinct(F.when(F.col("_is_first"), F.col("receipt_id"))).alias("new_receipts"),
-        F.count(F.when(~F.col("_is_first"), 1)).alias("later_rows"))
+        F.count_distinct(F.when(F.col("_is_first"), F.col("receipt_id"))).alias("new_receipts")) \
+        .withColumn("later_rows", F.col("header_rows") - F.col("new_receipts"))
     lines = receipt_lines.select("receipt_id", "line_no").distinct()
     new_lines = (lines.join(first.select("receipt_id", load_date("_first").alias("load_date")), "receipt_id")
                  .groupBy("load_date").agg(F.count(F.lit(1)).alias("new_lines")))

@@ -23,11 +23,21 @@ def insert_missing(target: DataFrame, candidates: DataFrame, keys: list[str], fi
                    flag: str | None = None) -> DataFrame:
     """``target`` unchanged (repeats kept) plus one new row per missing key.
 
-    ``fill`` gives the values of the new rows' other columns (null if not
-    given); ``flag`` names an optional boolean column marking new rows.
+    Other columns of a new row come from ``fill``, else from the candidate,
+    else they are null.  Candidates for one missing key that differ in a
+    column taken from them raise an error.  ``flag`` names an optional
+    boolean column marking new rows.
     """
-    fill = fill or {}
+    fill = dict(fill or {})
     new = missing_keys(target, candidates, keys)
+    carried = [c for c in target.columns if c in candidates.columns and c not in keys and c not in fill]
+    if carried:
+        row = F.struct(*carried)
+        rows = candidates.dropna(subset=keys).groupBy(*keys).agg(F.min(row).alias("_row"), F.max(row).alias("_other"))
+        same = F.when(~F.col("_row").eqNullSafe(F.col("_other")), F.raise_error(F.concat(
+            F.lit("different rows to insert for key "), F.to_json(F.struct(*keys)))).cast("boolean")).otherwise(F.lit(True))
+        new = new.join(rows, keys).filter(same)
+        fill |= {c: F.col("_row")[c] for c in carried}
     cols = []
     for field in target.schema.fields:
         if field.name in keys:

@@ -119,7 +119,8 @@ def product_source(products: DataFrame, as_of: dt.datetime | None = None) -> Dat
     rows = visible_before(products, as_of)
     cols = [f.name for f in PRODUCT_DIM.fields]
     rows = rows.withColumn("product_id", _fail_if_null(F.col("product_id"), "product_id is null in the product extract"))
-    row_hash = F.xxhash64(*[F.col(c) for c in cols])
+    # The hash skips nulls, so where they sit is hashed too.
+    row_hash = F.xxhash64(*[F.col(c) for c in cols], *[F.col(c).isNull() for c in cols])
     grouped = rows.groupBy("product_id").agg(
         F.max_by(F.struct(*[F.col(c) for c in cols if c != "product_id"]), row_hash).alias("v"),
         F.min(row_hash).alias("_lo"), F.max(row_hash).alias("_hi"),

@@ -23,6 +23,7 @@ from tillroll.plans.star import build_star
 from tillroll.plans.stores import build_store_dim as _store_dim
 from tillroll.plans.warehouse import Warehouse
 from tillroll.session import scratch_path
+from tillroll.sources import storage
 from tillroll.sources.extracts import Extracts, load_extracts
 from tillroll.streaming import receipts as streams
 
@@ -40,6 +41,27 @@ def _ex(spark: SparkSession, source_dir: str) -> Extracts:
     return load_extracts(spark, source_dir)
 
 
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written as a new table, and read back from it."""
+    path = scratch_path(rows.sparkSession, name)
+    storage.write_version(rows, path)
+    return storage.read_version(rows.sparkSession, path, rows.schema)
+
+
+def _refreshed(merged: DataFrame, table: str) -> DataFrame:
+    """Write a refreshed dimension, without ``action``, as a new version; return the merge with its actions."""
+    merged = _stored(merged, f"{table}-merge")
+    storage.write_version(merged.drop("action"), scratch_path(merged.sparkSession, table))
+    return merged
+
+
+def _quarantined(rows: DataFrame, found: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """Write the rows that break a rule and, beside them, the valid ones; return the former."""
+    found = _stored(found, f"{name}-quarantine")
+    _stored(rows.join(found.select(*keys).distinct(), keys, "left_anti"), f"{name}-valid")
+    return found
+
+
 def _warehouse(spark: SparkSession, name: str) -> Warehouse:
     return Warehouse(spark, scratch_path(spark, name))
 
@@ -60,8 +82,8 @@ def initial_warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sales_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Lines of arrived receipts that a full load cannot load, with their reason."""
-    return build_star(_ex(spark, source_dir)).sales_rejects
+    """Lines of arrived receipts that a full load cannot load, with their reason, as stored."""
+    return _stored(build_star(_ex(spark, source_dir)).sales_rejects, "sales-rejects")
 
 
 def _seeded(spark: SparkSession, ex: Extracts, name: str, through: dt.date) -> Warehouse:
@@ -140,14 +162,14 @@ def refresh_customer_dim(spark: SparkSession, source_dir: str) -> DataFrame:
     """Type 1 refresh from all shoppers of the dimension as it stood at ``PREVIOUS_DIM_MOMENT``."""
     ex = _ex(spark, source_dir)
     current = dimensions.customer_source(ex.shoppers, ex.countries, PREVIOUS_DIM_MOMENT)
-    return dimensions.refresh_customer_dim(current, ex.shoppers, ex.countries)
+    return _refreshed(dimensions.refresh_customer_dim(current, ex.shoppers, ex.countries), "dim_customer")
 
 
 def refresh_product_dim(spark: SparkSession, source_dir: str) -> DataFrame:
     """Type 1 refresh from all products of the dimension as it stood at ``PREVIOUS_DIM_MOMENT``."""
     ex = _ex(spark, source_dir)
     current = dimensions.product_source(ex.products, PREVIOUS_DIM_MOMENT)
-    return dimensions.refresh_product_dim(current, ex.products)
+    return _refreshed(dimensions.refresh_product_dim(current, ex.products), "dim_product")
 
 
 def current_shopper_versions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -156,7 +178,7 @@ def current_shopper_versions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_dim_history(spark: SparkSession, source_dir: str) -> DataFrame:
     ex = _ex(spark, source_dir)
-    return dimensions.customer_dim_history(ex.shoppers, ex.countries)
+    return _stored(dimensions.customer_dim_history(ex.shoppers, ex.countries), "customer-history")
 
 
 def customer_dim_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -205,12 +227,12 @@ def arrival_lag_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- checks and profiles --------------------------------------------------------
 def validate_shoppers(spark: SparkSession, source_dir: str) -> DataFrame:
     ex = _ex(spark, source_dir)
-    return checks.validate_shoppers(ex.shoppers, ex.countries)
+    return _quarantined(ex.shoppers, checks.validate_shoppers(ex.shoppers, ex.countries), ["shopper_id", "updated_at"], "shoppers")
 
 
 def validate_products(spark: SparkSession, source_dir: str) -> DataFrame:
     ex = _ex(spark, source_dir)
-    return checks.validate_products(ex.products, ex.categories)
+    return _quarantined(ex.products, checks.validate_products(ex.products, ex.categories), ["product_id"], "products")
 
 
 def validate_receipts(spark: SparkSession, source_dir: str) -> DataFrame:

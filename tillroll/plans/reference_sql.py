@@ -318,7 +318,7 @@ nl AS (SELECT greatest(CAST(f.first_at + INTERVAL 12 HOUR AS DATE), DATE '2015-0
        JOIN (SELECT receipt_id, min(received_at) AS first_at FROM receipts GROUP BY 1) f USING (receipt_id) GROUP BY 1)
 SELECT load_date, count(*) AS header_rows,
        count(DISTINCT receipt_id) FILTER (WHERE received_at = first_at) AS new_receipts,
-       count(*) FILTER (WHERE received_at <> first_at) AS later_rows, COALESCE(any_value(nl.new_lines), 0) AS new_lines
+       count(*) - count(DISTINCT receipt_id) FILTER (WHERE received_at = first_at) AS later_rows, COALESCE(any_value(nl.new_lines), 0) AS new_lines
 FROM r LEFT JOIN nl USING (load_date) GROUP BY load_date
 """
 
