@@ -8,7 +8,7 @@ from tillroll.sources.extracts import load_extracts
 
 # Jobs that only read: their plans can be inspected without side effects.
 READ_ONLY = [
-    "net_sales_by_segment_category_year", "sales_rejects", "backfill_daily_runs", "reject_summary_by_run",
+    "net_sales_by_segment_category_year", "sales_rejects", "fact_after_all_runs", "reject_summary_by_run",
     "reject_aging", "refresh_customer_dim", "refresh_product_dim", "current_shopper_versions", "customer_dim_history",
     "customer_dim_as_of", "build_store_dim", "build_date_dim", "assign_load_date", "select_run_batch",
     "daily_batch_sizes", "arrival_lag_histogram", "validate_shoppers", "validate_products", "validate_receipts",

@@ -18,7 +18,7 @@ def test_matches_reference_sql(spark, small_dir, name):
 
 
 # Jobs most exposed to nulls, repeated rows and repeated keys, checked on the copy that has them.
-ODD_CASES = ["initial_warehouse_load", "sales_rejects", "backfill_daily_runs", "reject_aging", "customer_dim_history",
+ODD_CASES = ["initial_warehouse_load", "sales_rejects", "fact_after_all_runs", "reject_aging", "customer_dim_history",
              "current_shopper_versions", "validate_receipts", "validate_receipt_lines", "distinct_receipt_lines",
              "promo_code_usage", "source_duplicate_report", "insert_missing_categories"]
 

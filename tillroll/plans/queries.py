@@ -107,8 +107,8 @@ def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.run(ex, RUN_DATE)
 
 
-def backfill_daily_runs(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Fact left by every noon run from the first scheduled day to the last arrival."""
+def fact_after_all_runs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact that all noon runs through the last arrival would leave, computed in one pass."""
     return backfill.backfill_fact(_ex(spark, source_dir))
 
 

@@ -481,7 +481,7 @@ WHERE unit_price IS NOT NULL AND list_price IS NOT NULL
   AND CAST(unit_price AS DECIMAL(12,2)) <> CAST(list_price AS DECIMAL(12,2))
 """
 
-BACKFILL_DAILY_RUNS_SQL = _with("""
+FACT_AFTER_ALL_RUNS_SQL = _with("""
 , fc AS (SELECT shopper_id, greatest(CAST(min(updated_at) + INTERVAL 12 HOUR AS DATE), DATE '2015-03-12') AS cr
          FROM shoppers GROUP BY 1),
 fp AS (SELECT product_id, greatest(CAST(min(updated_at) + INTERVAL 12 HOUR AS DATE), DATE '2015-03-12') AS pr
@@ -563,7 +563,7 @@ FROM filled GROUP BY ALL
 ALL = {
     "initial_warehouse_load": INITIAL_WAREHOUSE_LOAD_SQL,
     "sales_rejects": SALES_REJECTS_SQL,
-    "backfill_daily_runs": BACKFILL_DAILY_RUNS_SQL,
+    "fact_after_all_runs": FACT_AFTER_ALL_RUNS_SQL,
     "net_sales_by_segment_category_year": NET_SALES_BY_SEGMENT_CATEGORY_YEAR_SQL,
     "monthly_net_sales_by_store": MONTHLY_NET_SALES_BY_STORE_SQL,
     "daily_net_sales": DAILY_NET_SALES_SQL,
