@@ -68,7 +68,7 @@ def rows_with(part: Slice, data: bytes, *names: bytes) -> set[int]:
         while at >= 0:
             row = int(np.searchsorted(part.offsets, at, "right")) - 1
             found.add(row)
-            at = data.find(name, int(part.offsets[row + 1]) - len(name) + 1)
+            at = data.find(name, int(part.offsets[row + 1]))
     return found
 
 
