@@ -56,6 +56,11 @@ HEADER_COLUMNS = ["shopper_id", "store_id", "channel", "status", "payment_method
 LINE_COLUMNS = ["receipt_id", "line_no", "product_id", "quantity", "unit_price", "discount"]
 
 
+# A product such as the carrier bag is on a large part of all lines: each product's lines are
+# looked up in so many parts, and no report that groups by product can reuse that partitioning.
+PRODUCT_SPREAD = 8
+
+
 def receipt_headers(receipts: DataFrame, seen_before: dt.datetime | None = None) -> DataFrame:
     """Earliest-received row of every receipt, with ``first_received_at``.
 
@@ -109,14 +114,16 @@ def candidate_lines(headers: DataFrame, receipt_lines: DataFrame) -> DataFrame:
 def classify(candidates: DataFrame, customer_keys: DataFrame, product_keys: DataFrame) -> DataFrame:
     """Add ``reason`` (null when the line loads), checking the reasons in order."""
     cust = customer_keys.select(F.col("customer_id").alias("_ck")).withColumn("_cust_known", F.lit(True))
-    prod = product_keys.select(F.col("product_id").alias("_pk")).withColumn("_prod_known", F.lit(True))
+    prod = product_keys.select(F.col("product_id").alias("_pk"), F.explode(F.sequence(F.lit(0), F.lit(PRODUCT_SPREAD - 1))).alias("_ps")) \
+        .withColumn("_prod_known", F.lit(True))
+    part = F.pmod(F.xxhash64("receipt_id", "line_no"), F.lit(PRODUCT_SPREAD)).cast("int")
     joined = (candidates
               .join(cust, F.col("shopper_id") == F.col("_ck"), "left")
-              .join(prod, F.col("product_id") == F.col("_pk"), "left"))
+              .join(prod, (F.col("product_id") == F.col("_pk")) & (part == F.col("_ps")), "left"))
     reason = (F.when(F.col("shopper_id").isNotNull() & F.col("_cust_known").isNull(), F.lit(REASONS[0]))
               .when(F.col("_prod_known").isNull(), F.lit(REASONS[1]))
               .when(F.col("quantity").isNull() | F.col("unit_price").isNull(), F.lit(REASONS[2])))
-    return joined.withColumn("reason", reason).drop("_ck", "_pk", "_cust_known", "_prod_known")
+    return joined.withColumn("reason", reason).drop("_ck", "_pk", "_ps", "_cust_known", "_prod_known")
 
 
 def to_fact(rows: DataFrame, run_date: dt.date | None = None, load_column: str | None = None) -> DataFrame:

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from tillroll.functions.schedule import load_date
 from tillroll.operators import batches, catalog, checks, dimensions, identity, profiling
 from tillroll.operators.sales import receipt_headers
-from tillroll.plans import backfill, reports
+from tillroll.plans import backfill, masters, reports, tax
 from tillroll.plans.star import build_star
 from tillroll.plans.stores import build_store_dim as _store_dim
+from tillroll.plans.stores import missing_store_days as _missing_store_days
 from tillroll.plans.warehouse import Warehouse
 from tillroll.session import scratch_path
 from tillroll.sources import storage
@@ -281,6 +282,17 @@ def reconcile_fact_to_sources(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 # -- identities -------------------------------------------------------------
+def merge_duplicate_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store one master customer per identity cluster, the master of every customer and the fact under master ids."""
+    ex = _ex(spark, source_dir)
+    star = build_star(ex)
+    clusters = _stored(identity.shopper_identity_clusters(ex.shoppers), "customer-clusters")
+    merged = masters.merge_duplicate_customers(star.dim_customer, clusters, _stored(star.fact_sales, "fact"))
+    _stored(merged.members, "customer-masters")
+    _stored(merged.fact_sales, "fact-by-master")
+    return _stored(merged.masters, "master-customers")
+
+
 def shoppers_sharing_email(spark: SparkSession, source_dir: str) -> DataFrame:
     return identity.shoppers_sharing_email(_ex(spark, source_dir).shoppers)
 
@@ -420,7 +432,20 @@ def store_weekday_profile(spark, source_dir):
 
 
 def forecast_store_daily_net(spark, source_dir):
-    return reports.forecast_store_daily_net(_fact(spark, source_dir)[1].fact_sales)
+    ex, star = _fact(spark, source_dir)
+    return reports.forecast_store_daily_net(star.fact_sales, ex.stores)
+
+
+def monthly_tax_return(spark, source_dir):
+    """Taxable sales and tax due per month, store country and tax rate."""
+    ex, star = _fact(spark, source_dir)
+    return tax.monthly_tax_return(star.fact_sales, ex.receipts, ex.receipt_lines, ex.stores)
+
+
+def missing_store_days(spark, source_dir):
+    """Runs of days on which an open store delivered no receipt, to chase lost deliveries."""
+    ex = _ex(spark, source_dir)
+    return _missing_store_days(ex.receipts, ex.stores)
 
 
 # -- streams ----------------------------------------------------------------

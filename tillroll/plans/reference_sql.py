@@ -8,6 +8,9 @@ receipt, the distinct lines, the reject reasons, the fact and both
 dimensions built from empty.
 """
 
+from tillroll.plans.stores import MISSING_STORE_DAYS_SQL
+from tillroll.plans.tax import MONTHLY_TAX_RETURN_SQL
+
 STAR_CTES = """
 header AS (
     SELECT receipt_id, received_at AS first_received_at, shopper_id, store_id, channel, status,
@@ -615,4 +618,6 @@ ALL = {
     "product_pairs_in_baskets": PRODUCT_PAIRS_IN_BASKETS_SQL,
     "reject_aging": REJECT_AGING_SQL,
     "store_weekday_profile": STORE_WEEKDAY_PROFILE_SQL,
+    "monthly_tax_return": _with(", " + MONTHLY_TAX_RETURN_SQL),
+    "missing_store_days": MISSING_STORE_DAYS_SQL,
 }

@@ -127,7 +127,9 @@ def store_rank_in_region_by_year(fact: DataFrame, store_dim: DataFrame) -> DataF
 
 def category_share_by_store(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Each product category's share of every store's net sales."""
-    rows = fact.join(dim_product.select("product_id", "category_name"), "product_id", "left")
+    # Summed by product first, so that a product on very many lines meets its category as a few rows.
+    sums = fact.groupBy("store_id", "product_id").agg(F.sum("net_amount").alias("net_amount"))
+    rows = sums.join(dim_product.select("product_id", "category_name"), "product_id", "left")
     per = rows.groupBy("store_id", "category_name").agg(F.sum("net_amount").cast(SUM).alias("net_amount"))
     total = F.sum("net_amount").over(Window.partitionBy("store_id"))
     return per.select("store_id", "category_name", "net_amount",
@@ -492,20 +494,23 @@ def sales_with_customer_at_sale(fact: DataFrame, headers: DataFrame, shoppers: D
         F.col("v.country_code").alias("country_code_at_sale"), F.col("v").isNotNull().alias("matched"))
 
 
-def forecast_store_daily_net(fact: DataFrame, horizon_days: int = 28, weeks: int = 8) -> DataFrame:
-    """Forecast each store's daily net sales for ``horizon_days`` after its last sale.
+def forecast_store_daily_net(fact: DataFrame, stores: DataFrame, horizon_days: int = 28, weeks: int = 8) -> DataFrame:
+    """Forecast each open store's daily net sales for the ``horizon_days`` after the latest sale of all.
 
     Seasonal mean: the forecast for a day is the mean net of the same
-    weekday over the store's last ``weeks`` weeks of history (days without
-    sales count as zero), so weekly patterns carry forward.
+    weekday over the last ``weeks`` weeks, or since the store's first sale
+    if that is later.  Days without sales count as zero.
     """
-    daily = store_daily_net(fact)
-    last = daily.groupBy("store_id").agg(F.max("day").alias("_last"))
-    recent = daily.join(last, "store_id").filter(F.datediff("_last", "day") < 7 * weeks)
-    profile = recent.groupBy("store_id", F.weekday("day").alias("_wd")).agg(
-        F.avg(F.col("day_net").cast("double")).alias("forecast_net"), F.count(F.lit(1)).alias("history_days"))
-    future = last.select("store_id", F.explode(F.sequence(F.date_add("_last", 1),
-                                                          F.date_add("_last", horizon_days))).alias("day"))
+    per = fact.groupBy("store_id", F.col("order_date").alias("day")).agg(F.sum("net_amount").cast(SUM).alias("day_net"))
+    last = fact.agg(F.max("order_date")).first()[0]
+    end = F.lit(last).cast("date")
+    first = per.groupBy("store_id").agg(F.greatest(F.min("day"), F.date_sub(end, 7 * weeks - 1)).alias("_first"))
+    days = first.select("store_id", F.explode(F.sequence("_first", end)).alias("day"))
+    profile = days.join(per, ["store_id", "day"], "left").groupBy("store_id", F.weekday("day").alias("_wd")).agg(
+        F.avg(F.coalesce("day_net", F.lit(0)).cast("double")).alias("forecast_net"), F.count(F.lit(1)).alias("history_days"))
+    future = stores.join(first, "store_id", "left_semi").select(
+        "store_id", "closed_on", F.explode(F.sequence(F.date_add(end, 1), F.date_add(end, horizon_days))).alias("day")) \
+        .filter(F.col("closed_on").isNull() | (F.col("closed_on") > F.col("day")))
     return future.withColumn("_wd", F.weekday("day")).join(profile, ["store_id", "_wd"], "left").select(
         "store_id", "day", F.coalesce("forecast_net", F.lit(0.0)).alias("forecast_net"),
         F.coalesce("history_days", F.lit(0)).cast("long").alias("history_days"))
