@@ -5,7 +5,8 @@ from decimal import Decimal
 
 from tests.builders import extracts, line, product, receipt, shopper
 from tillroll.operators.identity import shopper_identity_clusters
-from tillroll.plans import reports
+from tillroll.operators.sales import receipt_headers
+from tillroll.plans import placeholders, reports, surrogate_keys
 from tillroll.plans.masters import merge_duplicate_customers
 from tillroll.plans.star import build_star
 
@@ -50,3 +51,40 @@ def test_lines_of_one_product_are_looked_up_in_parts(spark, small_dir):
             assert "pmod(xxhash64(receipt_id" in plan and "hashpartitioning(product_id" in plan
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_placeholders_stay_until_real_rows_come(spark):
+    ex = extracts(spark, products=[product(10, "2015-03-01 00:00:00")], shoppers=[shopper(1, "2015-03-01 08:00:00")],
+                  receipts=[receipt(r, s, f"2015-03-{day} 10:00:00", "2015-03-20 10:05:00") for r, s, day in ((1, 1, 11), (2, 9, 13), (3, 9, 12), (4, None, 14))],
+                  lines=[line(1, 1, 10, 1.0, 2.0), line(2, 1, 10, 1.0, 3.0), line(3, 1, 77, 1.0, 4.0), line(4, 1, 10, None, 4.0)])
+    star, fact = build_star(ex), placeholders.valid_sales(ex.receipts, ex.receipt_lines)
+    missing = placeholders.missing_members(fact, star.dim_customer, "customer_id")
+    assert [tuple(r) for r in missing.collect()] == [(9, dt.date(2015, 3, 12), 2, Decimal(7))]
+    customers = placeholders.add_placeholders(star.dim_customer, missing, "customer_id")
+    assert {(r.customer_id, r.city, r.first_order_date, r.is_placeholder) for r in customers.collect()} == {
+        (1, "Lyon", None, False), (9, None, dt.date(2015, 3, 12), True)}
+    assert placeholders.missing_members(fact, customers, "customer_id").isEmpty()
+    later = build_star(extracts(spark, shoppers=[shopper(9, "2015-03-30 08:00:00", city="Nice")])).dim_customer
+    refreshed = placeholders.refresh_with_placeholders(customers, later, "customer_id")
+    assert {(r.customer_id, r.city, r.is_placeholder) for r in refreshed.collect()} == {(1, "Lyon", False), (9, "Nice", False)}
+
+
+def test_keys_last_and_point_to_the_version_at_the_sale(spark):
+    versions = [shopper(1, "2015-03-05 08:00:00"), shopper(1, "2015-03-10 08:00:00", city="Nice"), shopper(2, "2015-03-01 08:00:00")]
+    ex = extracts(spark, products=[product(10, "2015-03-01 00:00:00"), product(11, "2015-03-01 00:00:00")], shoppers=versions,
+                  receipts=[receipt(r, s, day, "2015-03-20 10:05:00") for r, s, day in (
+                      (1, 1, "2015-03-02 10:00:00"), (2, 1, "2015-03-10 07:59:59"), (3, 1, "2015-03-10 08:00:00"), (4, 2, "2015-03-11 10:00:00"), (5, None, "2015-03-11 10:00:00"))],
+                  lines=[line(r, 1, 10 + r % 2) for r in range(1, 6)])
+    customers = surrogate_keys.keyed_customers(None, ex.shoppers, ex.countries).checkpoint()
+    products = surrogate_keys.keyed_products(None, ex.products).checkpoint()
+    rows = {r.receipt_id: r for r in surrogate_keys.keyed_fact(build_star(ex).fact_sales, receipt_headers(ex.receipts), customers, products).collect()}
+    day = lambda r: rows[r].customer_valid_from and rows[r].customer_valid_from.day
+    assert [day(r) for r in range(1, 6)] == [5, 5, 10, 1, None]
+    assert rows[1].customer_key == rows[2].customer_key and len({rows[r].customer_key for r in range(2, 6)}) == 4
+    assert rows[1].product_key == rows[3].product_key == rows[5].product_key != rows[2].product_key == rows[4].product_key
+    more = extracts(spark, shoppers=[shopper(0, "2015-03-01 08:00:00"), *versions, shopper(1, "2015-03-12 08:00:00")], products=[product(9, "2015-03-01 00:00:00")])
+    keys = lambda df, *identity: {tuple(r[c] for c in identity): r[-1] for r in df.collect()}
+    before, after = (keys(df, "customer_id", "valid_from") for df in (customers, surrogate_keys.keyed_customers(customers, more.shoppers, more.countries)))
+    assert before.items() < after.items() and len(set(after.values())) == 5
+    before, after = (keys(df, "product_id") for df in (products, surrogate_keys.keyed_products(products, more.products)))
+    assert before.items() < after.items() and len(set(after.values())) == 3

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.schedule import load_date
 from tillroll.operators import batches, catalog, checks, dimensions, identity, profiling
 from tillroll.operators.sales import receipt_headers
-from tillroll.plans import backfill, masters, reports, tax
+from tillroll.plans import backfill, masters, placeholders, reports, surrogate_keys, tax
 from tillroll.plans.star import build_star
 from tillroll.plans.stores import build_store_dim as _store_dim
 from tillroll.plans.stores import missing_store_days as _missing_store_days
@@ -158,6 +158,29 @@ def fact_partition_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.audit_fact(ex)
 
 
+def load_sales_with_placeholders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store all valid sales, and both dimensions with placeholders for the keys they lack; return the placeholders."""
+    ex = _ex(spark, source_dir)
+    star = build_star(ex)
+    fact = _stored(placeholders.valid_sales(ex.receipts, ex.receipt_lines), "fact")
+    added = []
+    for name, dimension in (("customer", star.dim_customer), ("product", star.dim_product)):
+        key = f"{name}_id"
+        missing = _stored(placeholders.missing_members(fact, dimension, key), f"missing-{name}s")
+        _stored(placeholders.add_placeholders(dimension, missing, key), f"dim_{name}")
+        added.append(missing.select(F.lit(name).alias("dimension"), F.col(key).alias("member_id"), "first_order_date", "lines", "net_amount"))
+    return added[0].unionByName(added[1])
+
+
+def load_star_with_surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the customer history and the products with keys of their own, and the fact that points to them."""
+    ex = _ex(spark, source_dir)
+    customers = _stored(surrogate_keys.keyed_customers(None, ex.shoppers, ex.countries), "customer-versions")
+    products = _stored(surrogate_keys.keyed_products(None, ex.products), "products")
+    fact = surrogate_keys.keyed_fact(build_star(ex).fact_sales, receipt_headers(ex.receipts), customers, products)
+    return _stored(fact, "fact-with-keys")
+
+
 # -- dimensions ---------------------------------------------------------------
 def refresh_customer_dim(spark: SparkSession, source_dir: str) -> DataFrame:
     """Type 1 refresh from all shoppers of the dimension as it stood at ``PREVIOUS_DIM_MOMENT``."""

@@ -8,6 +8,7 @@ receipt, the distinct lines, the reject reasons, the fact and both
 dimensions built from empty.
 """
 
+from tillroll.plans.placeholders import PLACEHOLDER_SQL
 from tillroll.plans.stores import MISSING_STORE_DAYS_SQL
 from tillroll.plans.tax import MONTHLY_TAX_RETURN_SQL
 
@@ -620,4 +621,5 @@ ALL = {
     "store_weekday_profile": STORE_WEEKDAY_PROFILE_SQL,
     "monthly_tax_return": _with(", " + MONTHLY_TAX_RETURN_SQL),
     "missing_store_days": MISSING_STORE_DAYS_SQL,
+    "load_sales_with_placeholders": _with(PLACEHOLDER_SQL),
 }
