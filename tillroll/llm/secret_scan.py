@@ -3,9 +3,10 @@
 Ordinary words and identifiers are made of pieces that a byte-pair
 vocabulary knows, so a token covers several characters of them.  A key or
 password drawn at random is cut into tokens of one or two characters.  A
-long unbroken string that mixes letters and digits and has few characters
-per token is taken for a secret, unless it is a digest or identifier of a
-known form.
+long unbroken string with few characters per token is taken for a secret,
+unless it is a digest or identifier of a known form.  Letters alone need
+fewer characters per token, as long compound words come close.  Where one of
+the other patterns covers part of a string, the rest is tested by itself.
 
 Kinds of spans: ``assign`` (a value given to a name such as password or
 token), ``access`` (access key ids), ``hex`` (long lower-case hexadecimal
@@ -35,6 +36,7 @@ MIN_HEX = 32
 # Random strings: at least so long, and at most so many characters per token.
 MIN_RANDOM = 20
 MAX_CHARS_PER_TOKEN = 2.2
+MAX_CHARS_PER_TOKEN_LETTERS = 2.0
 # Forms that look random but identify something: digests by their lengths in hexadecimal, UUIDs, numbers.
 KNOWN = re.compile(r"(?i)(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"
                    r"|[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}|[0-9+/_=-]+)")
@@ -51,11 +53,12 @@ def in_class(characters: str) -> np.ndarray:
 DIGITS = in_class("0123456789")
 LETTERS = in_class("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")
 HEX = DIGITS | in_class("abcdef")
-VALUE = DIGITS | LETTERS | in_class("+/_=-")
+MARKS = in_class("+/_=-")
+VALUE = DIGITS | LETTERS | MARKS
 
 
-def long_runs(part: Slice, of: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    begin, end = runs(of[part.data], part.offsets)
+def long_runs(part: Slice, inside: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    begin, end = runs(inside, part.offsets)
     long = end - begin >= least
     return begin[long], end[long]
 
@@ -72,6 +75,18 @@ def rows_with(part: Slice, data: bytes, *names: bytes) -> set[int]:
     return found
 
 
+def outside(part: Slice, spans: dict[int, list[tuple[str, int, int]]]) -> np.ndarray:
+    """Bytes that a random string may hold, without ``spans`` and one mark on either side that joins them to other strings."""
+    free = VALUE[part.data]
+    for row, found in spans.items():
+        for _, begin, end in found:
+            before, after = max(begin - 1, int(part.offsets[row])), min(end + 1, int(part.offsets[row + 1]))
+            free[begin:end] = False
+            free[before:begin] &= ~MARKS[part.data[before:begin]]
+            free[end:after] &= ~MARKS[part.data[end:after]]
+    return free
+
+
 def find_spans(part: Slice, vocabulary: str) -> dict[int, list[tuple[str, int, int]]]:
     """Spans of each row that has any, in byte positions of the slice, by start and then kind."""
     spans: dict[int, list[tuple[str, int, int]]] = {}
@@ -89,19 +104,16 @@ def find_spans(part: Slice, vocabulary: str) -> dict[int, list[tuple[str, int, i
         for m in ACCESS.finditer(data, part.offsets[row], part.offsets[row + 1]):
             if len(m[0]) >= MIN_ACCESS:
                 add("access", *m.span())
-    for begin, end in zip(*long_runs(part, HEX, MIN_HEX)):
+    for begin, end in zip(*long_runs(part, HEX[part.data], MIN_HEX)):
         add("hex", begin, end)
-    begin, end = long_runs(part, VALUE, MIN_RANDOM)
+    begin, end = long_runs(part, outside(part, spans), MIN_RANDOM)
     digits = np.concatenate([[0], np.cumsum(DIGITS[part.data])])
     letters = np.concatenate([[0], np.cumsum(LETTERS[part.data])])
-    mixed = (digits[end] > digits[begin]) & (letters[end] > letters[begin])
-    base = {row: list(found) for row, found in spans.items()}
-    for b, e in zip(begin[mixed].tolist(), end[mixed].tolist()):
-        row = int(np.searchsorted(part.offsets, b, "right")) - 1
+    limit = np.where(digits[end] > digits[begin], MAX_CHARS_PER_TOKEN, MAX_CHARS_PER_TOKEN_LETTERS)
+    lettered = letters[end] > letters[begin]
+    for b, e, most in zip(begin[lettered].tolist(), end[lettered].tolist(), limit[lettered].tolist()):
         value = data[b:e].decode()
-        if any(b < y and x < e for _, x, y in base.get(row, ())) or KNOWN.fullmatch(value):
-            continue
-        if len(value) <= MAX_CHARS_PER_TOKEN * len(byte_encoding(vocabulary).encode_ordinary(value)):
+        if not KNOWN.fullmatch(value) and len(value) <= most * len(byte_encoding(vocabulary).encode_ordinary(value)):
             add("random", b, e)
     for found in spans.values():
         found.sort(key=lambda s: (s[1], KINDS.index(s[0])))
