@@ -2,14 +2,15 @@
 
 Random indexing: every token has a fixed sparse random vector, and a
 token's meaning is the sum of the vectors of its neighbours over the whole
-corpus, added to its own.  A document is the mean of its tokens' vectors.
+corpus, added to a direction of its own.  A document is the mean of its tokens' vectors.
 A network with one hidden layer turns that into a probability, and a
 temperature fitted on labelled documents it has not seen keeps the
 probability honest.
 
-Tokens are runs of letters and runs of other marks; capitalised words and
-immediate repetitions are tokens of their own.  All tokens are hashed to
-4096 slots, so the vectors have a fixed size whatever the vocabulary.
+Tokens are runs of letters, whatever their case, and runs of other marks.
+A word in capitals and an immediate repetition are each followed by a token
+that says so.  Every token has a vector of its own.  The most frequent
+tokens' vectors go to every task; the rest are looked up by a join.
 """
 
 from __future__ import annotations
@@ -22,21 +23,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.tables import stored
-from tillroll.llm.text import IS_SPACE, LOWER, Slice, hash_runs, map_arrow, runs, slices
+from tillroll.llm.text import IS_SPACE, LOWER, Slice, hash_runs, map_arrow, mix, runs, slices
 
-SLOTS = 4096
 DIMENSIONS = 32
 NONZERO = 4
 REACH = 2
-CAPITALS, REPEATED = 0, 1
+CAPITALS, REPEATED = np.uint64(0xCA95), np.uint64(0x2E9EA7)
+# A token seen so many times has half its weight.
+DOUBTED = 5
+# Vectors that are sent to every task.
+FREQUENT = 65_536
 # The network learns from at most so many labelled documents, a fifth of them for the temperature.
 MAX_LABELLED = 20_000
 HIDDEN = 24
 STEPS = 4000
 BATCH = 256
-_RANDOM = np.random.default_rng(17)
-PLACES = np.argsort(_RANDOM.random((SLOTS, DIMENSIONS)), 1)[:, :NONZERO]
-SIGNS = _RANDOM.choice([-1.0, 1.0], (SLOTS, NONZERO))
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
 _UPPER = np.zeros(256, bool)
@@ -44,69 +45,121 @@ _UPPER[65:91] = True
 
 
 def tokens(part: Slice) -> tuple[np.ndarray, np.ndarray]:
-    """Slot and row of each token in reading order."""
+    """Hash and row of each token in reading order."""
     letters = _LETTER[part.data]
     marks = ~letters & ~IS_SPACE[part.data]
-    found = []
-    for inside, word in ((letters, True), (marks, False)):
-        begin, end = runs(inside, part.offsets)
-        hashed = hash_runs(LOWER[part.data], inside, begin, end)
-        slot = 2 + (hashed % np.uint64(SLOTS - 2)).astype(np.int64)
-        if word and len(begin):
-            again = np.concatenate([[False], hashed[1:] == hashed[:-1]])
-            slot[again] = REPEATED
-            slot[~again & (end - begin > 1) & _UPPER[part.data[np.minimum(begin + 1, end - 1)]]] = CAPITALS
-        found.append((begin, slot))
-    begin = np.concatenate([found[0][0], found[1][0]])
+    lower = LOWER[part.data]
+    begin, end = runs(letters, part.offsets)
+    word = hash_runs(lower, letters, begin, end)
+    row = np.searchsorted(part.offsets, begin, "right") - 1
+    capitals = begin[(end - begin > 1) & _UPPER[part.data[np.minimum(begin + 1, end - 1)]]]
+    repeated = begin[1:][(word[1:] == word[:-1]) & (row[1:] == row[:-1])]
+    other, other_end = runs(marks, part.offsets)
+    begin = np.concatenate([begin, other, capitals, repeated])
+    hashed = np.concatenate([word, hash_runs(lower, marks, other, other_end), np.full(len(capitals), CAPITALS), np.full(len(repeated), REPEATED)])
     order = np.argsort(begin, kind="stable")
-    return np.concatenate([found[0][1], found[1][1]])[order], np.searchsorted(part.offsets, begin[order], "right") - 1
+    return hashed[order], np.searchsorted(part.offsets, begin[order], "right") - 1
 
 
-def word_vectors(documents: DataFrame) -> np.ndarray:
-    """A unit vector for each slot, weighted down for frequent tokens."""
+def fixed_entries(token: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places and signs of the entries of each token's random vector, one in each quarter of the dimensions."""
+    bits = mix(token, 17)[:, None] >> np.arange(0, 64, 64 // NONZERO, dtype=np.uint64)
+    width = DIMENSIONS // NONZERO
+    return (bits >> np.uint64(1)).astype(np.int64) % width + np.arange(0, DIMENSIONS, width), np.where(bits & np.uint64(1), 1.0, -1.0)
+
+
+def token_contexts(documents: DataFrame) -> DataFrame:
+    """``token`` (its hash), its count ``n`` and ``context``, the sum of its neighbours' random vectors.
+
+    Each batch sums its own before they are shuffled by token.
+    """
+    width = DIMENSIONS + 1
+
     def neighbours(batch: pa.RecordBatch):
-        total = np.zeros(SLOTS * (DIMENSIONS + 1))
+        found, sums = [], []
         for part in slices(batch.column("text")):
-            slot, row = tokens(part)
-            total[DIMENSIONS::DIMENSIONS + 1] += np.bincount(slot, minlength=SLOTS)
+            hashed, row = tokens(part)
+            token, at = np.unique(hashed, return_inverse=True)
+            place, sign = fixed_entries(token)
+            total = np.zeros(len(token) * width)
+            total[DIMENSIONS::width] = np.bincount(at, minlength=len(token))
             for step in range(1, REACH + 1):
                 together = row[step:] == row[:-step]
-                left, right = slot[:-step][together], slot[step:][together]
+                left, right = at[:-step][together], at[step:][together]
                 for of, by in ((left, right), (right, left)):
                     for k in range(NONZERO):
-                        total += np.bincount(of * (DIMENSIONS + 1) + PLACES[by, k], SIGNS[by, k], len(total))
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["place", "value"])
-
-    sums = map_arrow(documents.select("text"), neighbours, "place long, value double").groupBy("place").agg(F.sum("value").alias("value")).toArrow()
-    table = np.zeros(SLOTS * (DIMENSIONS + 1))
-    table[sums.column("place").to_numpy()] = sums.column("value").to_numpy()
-    table = table.reshape(SLOTS, DIMENSIONS + 1)
-    context, count = table[:, :-1], table[:, -1:]
-    unit = lambda x: x / np.maximum(1e-9, np.linalg.norm(x, axis=1, keepdims=True))
-    own = np.zeros((SLOTS, DIMENSIONS))
-    np.put_along_axis(own, PLACES, SIGNS, 1)
-    weight = 1 / np.sqrt(1 + 50 * count / max(1.0, count.sum()))
-    return ((unit(context) + unit(own)) * weight).astype(np.float32)
-
-
-def document_vectors(documents: DataFrame, vectors: np.ndarray) -> DataFrame:
-    """``doc_id`` and ``vector``, the mean over the text's tokens; zeros for a text without any."""
-    shared = documents.sparkSession.sparkContext.broadcast(vectors)
+                        total += np.bincount(of * width + place[by, k], sign[by, k], len(total))
+            found.append(token)
+            sums.append(total.astype(np.int32).reshape(-1, width))
+        token = np.concatenate(found)
+        if len(token):
+            order = np.argsort(token, kind="stable")
+            token, first = np.unique(token[order], return_index=True)
+            total = np.add.reduceat(np.concatenate(sums)[order], first, axis=0, dtype=np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(token.view(np.int64)), pa.ListArray.from_arrays(np.arange(0, total.size + 1, width, np.int32), total.ravel())], ["token", "sums"])
+
+    total = [F.sum(F.col("sums")[i]) for i in range(width)]
+    return map_arrow(documents.select("text"), neighbours, "token long, sums array<int>") \
+        .groupBy("token").agg(total[-1].alias("n"), F.array(*total[:-1]).alias("context"))
+
 
-    def pooled(batch: pa.RecordBatch):
+def token_vectors(contexts: pa.RecordBatch, total: int) -> np.ndarray:
+    """Direction of each token's context, added to a random one of its own.
+
+    Frequent tokens weigh less, and so do tokens too rare for their neighbours to say much.
+    """
+    context = contexts.column("context").flatten().to_numpy().reshape(-1, DIMENSIONS).astype(float)
+    bits = mix(contexts.column("token").to_numpy().view(np.uint64), 29)[:, None] >> np.arange(DIMENSIONS, dtype=np.uint64)
+    own = np.where(bits & np.uint64(1), 1.0, -1.0) / np.sqrt(DIMENSIONS)
+    unit = context / np.maximum(1e-9, np.linalg.norm(context, axis=1, keepdims=True))
+    n = contexts.column("n").to_numpy()[:, None]
+    return ((unit + own) * n / (n + DOUBTED) / np.sqrt(1 + 50 * n / max(1, total))).astype(np.float32)
+
+
+def vector_array(vectors: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(0, vectors.size + 1, DIMENSIONS, np.int32), vectors.ravel())
+
+
+def document_vectors(documents: DataFrame) -> DataFrame:
+    """``doc_id`` and ``vector``, the mean over the text's tokens; zeros for a text without any."""
+    contexts = stored(token_contexts(documents), "contexts")
+    total = contexts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    # Ordered by counts alone, so that no task sorts the contexts.
+    last = contexts.select("n", "token").orderBy(F.desc("n"), F.desc("token")).limit(FREQUENT).agg(F.min(F.struct("n", "token"))).first()[0]
+    often = (F.col("n") > last.n) | (F.col("n") == last.n) & (F.col("token") >= last.token) if last else F.lit(False)
+    top = contexts.filter(often).toArrow().combine_chunks()
+    token = top.column("token").to_numpy().view(np.uint64)
+    order = np.argsort(token)
+    vectors = np.concatenate([token_vectors(batch, total) for batch in top.to_batches()] or [np.zeros((0, DIMENSIONS), np.float32)])
+    shared = documents.sparkSession.sparkContext.broadcast((token[order], vectors[order]))
+
+    def summed(batch: pa.RecordBatch):
+        known, vectors = shared.value
         for part in slices(batch.column("text")):
-            slot, row = tokens(part)
+            hashed, row = tokens(part)
             rows = part.stop - part.start
-            mean = np.zeros((rows, DIMENSIONS), np.float32)
-            filled, first = np.unique(row, return_index=True)
+            at = np.searchsorted(known, hashed)
+            frequent = np.append(known, np.uint64(0))[at] == hashed
+            frequent &= at < len(known)
+            total = np.zeros((rows, DIMENSIONS), np.float32)
+            filled, first = np.unique(row[frequent], return_index=True)
             if len(filled):
-                mean[filled] = np.add.reduceat(shared.value[slot], first, axis=0) / np.diff([*first, len(row)])[:, None]
+                total[filled] = np.add.reduceat(vectors[at[frequent]], first, axis=0)
+            rare = np.searchsorted(row[~frequent], np.arange(rows + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").slice(part.start, rows),
-                 pa.ListArray.from_arrays(np.arange(0, mean.size + 1, DIMENSIONS, np.int32), mean.ravel())], ["doc_id", "vector"])
+                [*(batch.column(name).slice(part.start, rows) for name in ("row", "doc_id")), pa.array(np.bincount(row, minlength=rows)),
+                 vector_array(total), pa.ListArray.from_arrays(rare, hashed[~frequent].view(np.int64))], ["row", "doc_id", "n_tokens", "frequent", "rare"])
+
+    def looked_up(batch: pa.RecordBatch):
+        yield pa.RecordBatch.from_arrays([batch.column("token"), vector_array(token_vectors(batch, total))], ["token", "vector"])
 
-    return map_arrow(documents.select(F.col("doc_id").cast("long"), "text"), pooled, "doc_id long, vector array<float>")
+    rows = documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
+    coded = stored(map_arrow(rows, summed, "row long, doc_id long, n_tokens long, frequent array<float>, rare array<long>"), "coded")
+    rare = coded.select("row", F.explode("rare").alias("token")).join(map_arrow(contexts.filter(~often), looked_up, "token long, vector array<float>"), "token")         .groupBy("row").agg(F.array(*[F.sum(F.col("vector")[i]) for i in range(DIMENSIONS)]).alias("others"))
+    others = F.coalesce("others", F.array_repeat(F.lit(0.0), DIMENSIONS))
+    mean = F.zip_with("frequent", others, lambda a, b: ((a + b) / F.greatest("n_tokens", F.lit(1))).cast("float"))
+    return coded.join(rare, "row", "left").select("doc_id", mean.alias("vector"))
 
 
 @dataclass
@@ -158,10 +211,10 @@ def score(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id`` and ``score``, the probability of label 1, for each row of ``documents``.
 
     ``labels(doc_id, quality)`` names the documents to learn from; null
-    labels are left out.  Word vectors come from all documents.  With no
+    labels are left out.  Token vectors come from all documents.  With no
     labels at all every score is near 0.5.
     """
-    pooled = stored(document_vectors(documents, word_vectors(documents)), "document-vectors")
+    pooled = stored(document_vectors(documents), "document-vectors")
     known = labels.filter("quality in (0, 1)").select("doc_id", "quality")
     sample = pooled.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(MAX_LABELLED).select("vector", "quality").toArrow()
     x = sample.column("vector").combine_chunks().flatten().to_numpy().reshape(-1, DIMENSIONS).astype(float)
