@@ -2,9 +2,9 @@
 
 A vector is represented by the order in which a fixed set of pivots is near
 to it, and posted in the inverted files of its nearest pivots.  A query
-reads the files of its own nearest pivots, ranks what it finds there by
-footrule distance (how far the pivots' places differ between the two
-orders), and computes true inner products for the best part only.
+reads the files of its own nearest pivots and computes the true inner
+product with every vector in them.  Ranking them by their pivots' order first
+would cost more, and could not tell apart the members of a dense group.
 
 Equal vectors are indexed once, with the smallest ids among them: no other
 copy can be in any result.  Long files are cut into blocks, and so are
@@ -26,10 +26,9 @@ from tillroll.llm.text import map_arrow
 PIVOTS = 256
 POSTED = 8
 PROBED = 32
-# Part of a block whose true inner products are computed, and the least number.
-RERANKED = 0.15
-MIN_RERANKED = 100
 BLOCK = 8192
+# Queries whose inner products with a block are held at a time.
+TOGETHER = 256
 
 
 def valid(vectors: DataFrame) -> DataFrame:
@@ -75,7 +74,6 @@ def posted(classes: DataFrame, pivots: np.ndarray, files: int) -> DataFrame:
 
 def search_classes(classes: DataFrame, queries: DataFrame, pivots: np.ndarray, nearest: int, probed: int) -> DataFrame:
     """``query``, ``class`` and ``score`` of at least the ``nearest`` best classes found for each query class."""
-    shared = classes.sparkSession.sparkContext.broadcast(pivots)
     index, asked = stored(posted(classes, pivots, POSTED), "postings"), posted(queries, pivots, probed)
     blocks = lambda df, name: df.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
     cut = stored(blocks(index, "rows").join(blocks(asked, "cols"), "pivot"), "blocks")
@@ -90,14 +88,12 @@ def search_classes(classes: DataFrame, queries: DataFrame, pivots: np.ndarray, n
         if len(left) and len(right):
             ids, of = left.column("class").to_numpy(), right.column("class").to_numpy()
             vectors, wanted = matrix(left.column("v")), matrix(right.column("v"))
-            row_places, query_places = places(vectors, shared.value), places(wanted, shared.value)
-            take = min(len(ids), max(MIN_RERANKED, nearest, int(RERANKED * len(ids))))
-            for i in range(len(of)):
-                footrule = np.abs(row_places - query_places[i]).sum(1, dtype=np.int32)
-                near = np.argpartition(footrule, take - 1)[:take]
-                score = vectors[near] @ wanted[i]
-                best = np.lexsort((ids[near], -score))[:nearest]
-                out.append((np.full(len(best), of[i]), ids[near][best], score[best]))
+            take = min(len(ids), nearest)
+            for start in range(0, len(of), TOGETHER):
+                for i, score in enumerate(wanted[start:start + TOGETHER] @ vectors.T, start):
+                    near = np.flatnonzero(score >= np.partition(score, len(ids) - take)[len(ids) - take])
+                    best = near[np.lexsort((ids[near], -score[near]))[:take]]
+                    out.append((np.full(take, of[i]), ids[best], score[best]))
         query, found, score = map(np.concatenate, zip(*out)) if out else (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
         return pa.table({"query": query, "class": found, "score": score})
 
