@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import (jaccard_join, language_id, markov_model, mixing, permutation_index, pieces, quality_model, quality_rules,
-                          secret_scan, sharding)
+from tillroll.llm import (hard_negatives, item_search, jaccard_join, language_id, markov_model, mixing, permutation_index, pieces,
+                          quality_model, quality_rules, secret_scan, sharding, url_filters)
 from tillroll.llm.text import fold_of
 
 
@@ -73,3 +73,27 @@ def embedding_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_probabilities(spark: SparkSession, source_dir: str) -> DataFrame:
     """Log10 probability of every document under a language model of nine of ten folds."""
     return markov_model.score(table(spark, source_dir, "documents"), fold_of("doc_id", 10) == 0)
+
+
+# Hosts, and starts of paths on them, that are decided by hand.
+URL_RULES = (("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"), ("net/fr/", "block"))
+
+
+def page_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked; URLs that the list decides teach the rest."""
+    return url_filters.judge(table(spark, source_dir, "pages"), URL_RULES)
+
+
+def best_documents_for_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twenty documents that score highest for each benchmark item."""
+    return item_search.search(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"))
+
+
+def embedding_hard_negatives(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hard negatives of every fiftieth embedding, in whole 256ths; every seventh row gets the label after its own."""
+    component = F.col("embedding").cast("array<double>")
+    usable = F.forall(component, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = table(spark, source_dir, "embeddings").filter(usable).select(
+        "vec_id", label.alias("label"), F.transform(component, lambda x: F.floor(256 * x)).alias("vector"))
+    return hard_negatives.mine(vectors, F.col("vec_id") % 50 == 0)
