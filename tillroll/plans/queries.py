@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 from tillroll.functions.schedule import load_date
 from tillroll.operators import batches, catalog, checks, dimensions, identity, profiling
 from tillroll.operators.sales import receipt_headers
-from tillroll.plans import backfill, masters, placeholders, reports, surrogate_keys, tax
+from tillroll.plans import backfill, masters, placeholders, recommendations, reports, surrogate_keys, tax
 from tillroll.plans.star import build_star
 from tillroll.plans.stores import build_store_dim as _store_dim
 from tillroll.plans.stores import missing_store_days as _missing_store_days
 from tillroll.plans.warehouse import Warehouse
-from tillroll.session import scratch_path
+from tillroll.session import checkpoint_root, scratch_path
 from tillroll.sources import storage
 from tillroll.sources.extracts import Extracts, load_extracts
 from tillroll.streaming import receipts as streams
@@ -32,10 +32,13 @@ from tillroll.streaming import receipts as streams
 RUN_DATE = dt.date(2016, 6, 1)                         # run date of single-run jobs
 PREVIOUS_DIM_MOMENT = dt.datetime(2016, 1, 1, 12, 0)   # state of the "current" dimension before a refresh
 AS_OF_MOMENT = dt.datetime(2016, 6, 1, 12, 0)          # moment of the as-of customer dimension
+MAILING_DATE = dt.date(2017, 1, 1)                     # sales before it teach the recommendations
 REFERENCE_DATE = dt.date(2017, 3, 1)                   # reference date of store and activity reports
 CATALOG_RUN_AT = dt.datetime(2017, 3, 1, 12, 0)        # stamp of categories added to the catalog
 RETRY_FIRST_RUN = dt.date(2015, 6, 1)                  # run whose dimensions lack later keys
 CATCH_UP_DAYS = 3                                      # missed runs replayed by the catch-up job
+DELIVERY_RUNS = [dt.date(2015, 3, 12), dt.date(2015, 9, 1), dt.date(2016, 3, 1), dt.date(2016, 9, 1), dt.date(2017, 3, 1)]
+LAST_GOOD_RUN = dt.date(2016, 3, 1)                    # run to which the roll-back job returns
 
 
 def _ex(spark: SparkSession, source_dir: str) -> Extracts:
@@ -158,6 +161,16 @@ def fact_partition_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.audit_fact(ex)
 
 
+def roll_back_runs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run ``DELIVERY_RUNS``, take back those after ``LAST_GOOD_RUN``, and return the fact left."""
+    ex = _ex(spark, source_dir)
+    wh = _warehouse(spark, "roll-back")
+    for run_date in DELIVERY_RUNS:
+        wh.run(ex, run_date)
+    wh.roll_back(LAST_GOOD_RUN)
+    return wh.fact_sales()
+
+
 def load_sales_with_placeholders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store all valid sales, and both dimensions with placeholders for the keys they lack; return the placeholders."""
     ex = _ex(spark, source_dir)
@@ -454,6 +467,12 @@ def store_weekday_profile(spark, source_dir):
     return reports.store_weekday_profile(_fact(spark, source_dir)[1].fact_sales)
 
 
+def recommend_products(spark, source_dir):
+    """Ten products for every customer known at ``MAILING_DATE``, learnt from the sales before it."""
+    checkpoint_root(spark)
+    return recommendations.recommend_products(_fact(spark, source_dir)[1].fact_sales, MAILING_DATE)
+
+
 def forecast_store_daily_net(spark, source_dir):
     ex, star = _fact(spark, source_dir)
     return reports.forecast_store_daily_net(star.fact_sales, ex.stores)

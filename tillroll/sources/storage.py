@@ -4,8 +4,14 @@ Dimensions and rejects are replaced whole on every run, so each write goes
 to a new numbered folder (``v000001``, ``v000002``, ...) and readers take
 the highest folder that Spark marked complete with ``_SUCCESS``: a reader
 never sees a half-written table and never reads a folder being replaced.
-The fact is appended to, partitioned by ``order_month``.  A table that does
-not exist yet reads as empty with its declared schema.
+A table that does not exist yet reads as empty with its declared schema.
+
+The fact is appended to, so it is a table of parts.  Each write adds a folder
+``batch=000001``, ``batch=000002``, ... partitioned by month, and then a new
+version of the list of parts that make up the table.  Readers see either list
+whole.  A month is replaced by listing its new part instead of the old one,
+and an earlier state of the table is back as soon as its list is.  No file is
+ever changed or removed.
 """
 
 from __future__ import annotations
@@ -29,6 +35,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """Bytes of all files under ``path``."""
+    fs, hpath = _fs(spark, path)
+    return fs.getContentSummary(hpath).getLength() if fs.exists(hpath) else 0
+
+
 def complete_versions(spark: SparkSession, table_path: str) -> list[int]:
     """Numbers of the complete versions of a replaced-whole table, ascending."""
     fs, hpath = _fs(spark, table_path)
@@ -84,6 +96,42 @@ def write_version(df: DataFrame, table_path: str) -> int:
     return version
 
 
+PARTS = T.StructType([T.StructField("folder", T.StringType())])
+_BATCH = re.compile(r"^batch=(\d{6,})$")
+
+
+def _folders(spark: SparkSession, path: str) -> list[str]:
+    fs, hpath = _fs(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()) if fs.exists(hpath) else []
+
+
+def parts(spark: SparkSession, table_path: str, version: int | None = None) -> list[str]:
+    """Folders that make up a table of parts (default: now), relative to its path: a few for each month."""
+    return sorted(r.folder for r in read_version(spark, f"{table_path}_parts", PARTS, version).collect())
+
+
+def list_parts(spark: SparkSession, table_path: str, folders: list[str]) -> int:
+    """Make ``folders`` the table's content; returns the number of this list."""
+    return write_version(spark.createDataFrame([(f,) for f in folders], PARTS).coalesce(1), f"{table_path}_parts")
+
+
+def write_parts(df: DataFrame, table_path: str, partition: str, max_rows: int) -> list[str]:
+    """Write ``df`` as a new batch, partitioned, in files of at most ``max_rows``; returns its folders, not listed yet."""
+    spark = df.sparkSession
+    batch = 1 + max((int(m.group(1)) for f in _folders(spark, table_path) if (m := _BATCH.match(f))), default=0)
+    name = f"batch={batch:06d}"
+    df.write.option("maxRecordsPerFile", max_rows).partitionBy(partition).parquet(f"{table_path}/{name}")
+    return [f"{name}/{f}" for f in _folders(spark, f"{table_path}/{name}") if f.startswith(f"{partition}=")]
+
+
+def read_parts(spark: SparkSession, table_path: str, schema: T.StructType, version: int | None = None) -> DataFrame:
+    """Read a table of parts, with its partition column, as it is now or as an earlier list has it."""
+    folders = parts(spark, table_path, version)
+    if not folders:
+        return empty(spark, schema)
+    return spark.read.schema(schema).option("basePath", table_path).parquet(*[f"{table_path}/{f}" for f in folders]).select(*schema.names)
+
+
 def read_partitioned(spark: SparkSession, table_path: str, schema: T.StructType) -> DataFrame:
     """Read an appended, partitioned table, or an empty one if nothing was written."""
     if not path_exists(spark, table_path):
