@@ -10,10 +10,14 @@ lets through have their sorted shingle arrays intersected.
   set.  Linked sets agree on each minimum with probability 0.8 or more, so a
   linked pair shares no tile with probability 0.2^16 = 7e-12 at most, below
   the odds of anything going wrong with 64-bit hashes.
-* Each class is first compared with its tile's smallest member only.  That
-  joins up large groups of near copies with a comparison for each member,
-  not for each pair.  Only tiles whose members are still in different
-  components are then compared in full, in blocks of bounded size.
+* A signature has some bits for each shingle, so the bound is as sharp for
+  long texts as for short ones.  Its length is a power of two: the longer of
+  two is folded onto the shorter.
+* Each class is first compared with one other only: the one that is the
+  smallest member of most of its tiles.  That joins up large groups of near
+  copies with a comparison for each member, not for each pair.  Only tiles whose
+  members are still in different components are then compared in full, in
+  blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -34,13 +38,27 @@ from tillroll.llm.text import map_arrow, mix
 
 SIMILAR_PERCENT = 80
 MINIMUMS = 16
-SIGNATURE_BITS = 1024
+# Least number of signature bits for each shingle; the next power of two is taken.
+SHINGLE_BITS = 3
+# Bytes of signatures compared at a time.
+TOGETHER = 32 << 20
 BLOCK = 1024
 # Ids whose texts are read again may be sent to every task up to this many.
 MAX_BROADCAST_IDS = 2_000_000
 SKETCH = "doc_id long, n_shingles long, set_id binary, signature binary, minimums array<long>"
 
 
+def signatures(shingles: np.ndarray, sizes: np.ndarray) -> pa.BinaryArray:
+    """A bitmap for each set of ``sizes`` hashed shingles; the longest sets get the longest."""
+    width = 1 << np.ceil(np.log2(np.maximum(SHINGLE_BITS * sizes, 64))).astype(np.int64)
+    ends = np.concatenate([[0], np.cumsum(width)])
+    marked = np.zeros(ends[-1], bool)
+    place = (shingles >> np.uint64(20)).astype(np.int64) & np.repeat(width - 1, sizes)
+    marked[np.repeat(ends[:-1], sizes) + place] = True
+    return pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(ends // 8), pa.py_buffer(np.packbits(marked, bitorder="little"))]) \
+        .cast(pa.binary())
+
+
 def sketches(documents: DataFrame) -> DataFrame:
     """For each row: size and identity of its shingle set, its bit signature and its hashed minimums."""
     def sketch(batch: pa.RecordBatch):
@@ -50,16 +68,14 @@ def sketches(documents: DataFrame) -> DataFrame:
             first = bounds[some]
             least = np.zeros((stop - start, MINIMUMS), np.int64)
             name = np.zeros((stop - start, 2), np.uint64)
-            bits = np.zeros((stop - start, SIGNATURE_BITS), bool)
             if len(some):
                 for j in range(MINIMUMS):
                     least[some, j] = np.minimum.reduceat(mix(shingles, 2 * j + 1), first).view(np.int64)
                 name[some] = np.stack([np.add.reduceat(mix(shingles, 2 * j), first) for j in (101, 102)], 1)
-                bits[np.repeat(np.arange(stop - start), sizes), (shingles >> np.uint64(40)) % SIGNATURE_BITS] = True
             fixed = lambda x: pa.FixedSizeBinaryArray.from_buffers(
                 pa.binary(x.shape[1] * x.itemsize), len(x), [None, pa.py_buffer(np.ascontiguousarray(x))]).cast(pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").slice(start, stop - start), pa.array(sizes), fixed(name), fixed(np.packbits(bits, axis=1)),
+                [batch.column("doc_id").slice(start, stop - start), pa.array(sizes), fixed(name), signatures(shingles, sizes),
                  pa.ListArray.from_arrays(np.arange(0, least.size + 1, MINIMUMS, np.int32), least.ravel())],
                 ["doc_id", "n_shingles", "set_id", "signature", "minimums"])
 
@@ -71,22 +87,39 @@ def band(size: str):
     return F.floor(F.log(F.col(size).cast("double")) / float(np.log(100 / SIMILAR_PERCENT)) + 1e-9).cast("int")
 
 
-def possible(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
-    """Whether bit counts allow a link.  A bit that only ``a`` has stands for a shingle that ``b`` lacks."""
-    count = lambda x: np.bitwise_count(x).sum(-1, dtype=np.int64)
-    overlap = np.minimum(size_a - count(a & ~b), size_b - count(b & ~a))
-    return (100 + SIMILAR_PERCENT) * overlap >= SIMILAR_PERCENT * (size_a + size_b)
+class Bitmaps:
+    """The signatures of a column, compared by row numbers."""
 
+    def __init__(self, column: pa.Array):
+        column = column.cast(pa.large_binary())
+        self.begin = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1] // 8
+        self.words = np.frombuffer(column.buffers()[2] or b"", np.uint64, self.begin[-1] if len(column) else 0)
+        self.width = np.diff(self.begin)
 
-def bits(column: pa.Array) -> np.ndarray:
-    joined = b"".join(column.to_pylist())
-    return np.frombuffer(joined, np.uint64).reshape(-1, SIGNATURE_BITS // 64)
+    def rows(self, at: np.ndarray, width: int, folded: int) -> np.ndarray:
+        own = self.words[self.begin[at][:, None] + np.arange(width)]
+        return np.bitwise_or.reduce(own.reshape(len(at), -1, folded), axis=1)
+
+
+def possible(a: Bitmaps, b: Bitmaps, at_a: np.ndarray, at_b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
+    """Whether bit counts allow a link.  A bit that only ``a`` has stands for a shingle that ``b`` lacks."""
+    count = lambda x: np.bitwise_count(x).sum(-1, dtype=np.int64)
+    fits = np.zeros(len(at_a), bool)
+    widths = np.stack([a.width[at_a], b.width[at_b]], 1)
+    for wide_a, wide_b in np.unique(widths, axis=0).tolist():
+        same = np.flatnonzero((widths == (wide_a, wide_b)).all(1))
+        for some in np.array_split(same, len(same) * max(wide_a, wide_b) * 8 // TOGETHER + 1):
+            x, y = (m.rows(at[some], wide, min(wide_a, wide_b)) for m, at, wide in ((a, at_a, wide_a), (b, at_b, wide_b)))
+            overlap = np.minimum(size_a[some] - count(x & ~y), size_b[some] - count(y & ~x))
+            fits[some] = (100 + SIMILAR_PERCENT) * overlap >= SIMILAR_PERCENT * (size_a[some] + size_b[some])
+    return fits
 
 
 def bounded_pairs(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     """The pairs ``(a, b)`` whose signatures allow a link."""
     def filtered(batch: pa.RecordBatch):
-        keep = possible(bits(batch.column("bits_a")), bits(batch.column("bits_b")),
+        at = np.arange(batch.num_rows)
+        keep = possible(Bitmaps(batch.column("bits_a")), Bitmaps(batch.column("bits_b")), at, at,
                         batch.column("size_a").to_numpy(), batch.column("size_b").to_numpy())
         yield batch.select(["a", "b"]).filter(pa.array(keep))
 
@@ -150,7 +183,7 @@ def tile_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not end:
             continue
         ids, size, part, own = (rows.column(c).to_numpy()[:end] for c in ("id", "n", "component", "own"))
-        signature = bits(rows.column("signature").slice(0, end))
+        signature = Bitmaps(rows.column("signature").combine_chunks())
         split = tile[2, :end] != tile[3, :end]
         number = np.concatenate([[0], np.cumsum((tile[:, 1:end] != tile[:, :end - 1]).any(0))])
         left, step = np.arange(end - 1), 1
@@ -160,7 +193,7 @@ def tile_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             right = left + step
             fit = (part[left] != part[right]) & ~(split[left] & (own[left] == own[right]))
             a, b = left[fit], right[fit]
-            fit = possible(signature[a], signature[b], size[a], size[b])
+            fit = possible(signature, signature, a, b, size[a], size[b])
             a, b = ids[a[fit]], ids[b[fit]]
             yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
             step += 1
@@ -186,7 +219,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         .select("id", F.xxhash64("place", "least").alias("least"), "band")
     shared = tiles.groupBy("least", "band").agg(F.min("id").alias("pivot"), F.max("id").alias("last")).filter("pivot < last")
     tiles = stored(tiles.join(shared.select("least", "band", "pivot"), ["least", "band"]), "tiles")
-    stars = tiles.filter("id <> pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
+    stars = tiles.filter("id <> pivot").groupBy(F.col("id").alias("b"), F.col("pivot").alias("a")).count() \
+        .groupBy("b").agg(F.max(F.struct("count", F.negative("a").alias("a"))).alias("most")).select((-F.col("most.a")).alias("a"), "b")
     links = stored(linked_pairs(stored(bounded_pairs(stars, classes), "pairs"), documents), "star-links")
     found = components(links)
     rest = stored(unsettled_pairs(tiles, classes, found), "pairs")
@@ -197,16 +231,23 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
 
 def keep_first(documents: DataFrame) -> DataFrame:
-    """The rows of ``documents`` without the near copies of a smaller doc_id.
+    """The rows of ``documents`` without near copies: the smallest doc_id of each group stays.
 
-    Of rows that repeat a doc_id, one stays.  Rows without a doc_id stay.
+    Equal rows count once.  Different texts under one doc_id are documents of
+    their own, and go before others in their group.  Rows without a doc_id stay.
     """
-    groups = stored(near_duplicates(documents), "groups").filter("doc_id is not null")
-    per_id = groups.groupBy("doc_id").agg(F.min("component_id").alias("component_id"), F.count("*").alias("rows"))
-    special = stored(per_id.filter("component_id < doc_id or rows > 1"), "copies")
-    repeated = special.filter("component_id = doc_id").select("doc_id")
-    single = documents.join(bounded_broadcast(special.select("doc_id"), MAX_BROADCAST_IDS), "doc_id", "left_anti").select(*documents.columns)
-    if not repeated.limit(1).count():
-        return single
-    again = documents.join(bounded_broadcast(repeated, MAX_BROADCAST_IDS), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return single.unionByName(again.select(*documents.columns))
+    repeated = stored(documents.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated-ids")
+    again = None
+    if repeated.limit(1).count():
+        repeated = bounded_broadcast(repeated, MAX_BROADCAST_IDS)
+        # Ids made of id and text, below all others.
+        own = -1 - F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1)
+        again = documents.join(repeated, "doc_id", "left_semi").withColumn("_own_id", own).dropDuplicates(["_own_id"])
+        again = stored(again.select("_own_id", *documents.columns), "repeated-documents")
+        documents = documents.join(repeated, "doc_id", "left_anti").select(*documents.columns)
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    if again is not None:
+        texts = texts.union(again.select("_own_id", "text"))
+    copies = stored(near_duplicates(texts).filter("component_id < doc_id").select("doc_id"), "copies")
+    without = lambda df, id: df.join(bounded_broadcast(copies.toDF(id), MAX_BROADCAST_IDS), id, "left_anti").select(*documents.columns)
+    return without(documents, "doc_id") if again is None else without(documents, "doc_id").union(without(again, "_own_id"))
