@@ -13,11 +13,10 @@ lets through have their sorted shingle arrays intersected.
 * A signature has some bits for each shingle, so the bound is as sharp for
   long texts as for short ones.  Its length is a power of two: the longer of
   two is folded onto the shorter.
-* Each class is first compared with one other only: the one that is the
-  smallest member of most of its tiles.  That joins up large groups of near
-  copies with a comparison for each member, not for each pair.  Only tiles whose
-  members are still in different components are then compared in full, in
-  blocks of bounded size.
+* Each class is first compared with its tiles' smallest members only.  That
+  joins up large groups of near copies with a few comparisons for each member,
+  not one for each pair.  Only tiles whose members are still in different
+  components are then compared in full, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -38,8 +37,9 @@ from tillroll.llm.text import map_arrow, mix
 
 SIMILAR_PERCENT = 80
 MINIMUMS = 16
-# Least number of signature bits for each shingle; the next power of two is taken.
+# Least number of signature bits for each shingle, and for each set; the next power of two is taken.
 SHINGLE_BITS = 3
+SET_BITS = 1024
 # Bytes of signatures compared at a time.
 TOGETHER = 32 << 20
 BLOCK = 1024
@@ -50,7 +50,7 @@ SKETCH = "doc_id long, n_shingles long, set_id binary, signature binary, minimum
 
 def signatures(shingles: np.ndarray, sizes: np.ndarray) -> pa.BinaryArray:
     """A bitmap for each set of ``sizes`` hashed shingles; the longest sets get the longest."""
-    width = 1 << np.ceil(np.log2(np.maximum(SHINGLE_BITS * sizes, 64))).astype(np.int64)
+    width = 1 << np.ceil(np.log2(np.maximum(SHINGLE_BITS * sizes, SET_BITS))).astype(np.int64)
     ends = np.concatenate([[0], np.cumsum(width)])
     marked = np.zeros(ends[-1], bool)
     place = (shingles >> np.uint64(20)).astype(np.int64) & np.repeat(width - 1, sizes)
@@ -219,8 +219,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         .select("id", F.xxhash64("place", "least").alias("least"), "band")
     shared = tiles.groupBy("least", "band").agg(F.min("id").alias("pivot"), F.max("id").alias("last")).filter("pivot < last")
     tiles = stored(tiles.join(shared.select("least", "band", "pivot"), ["least", "band"]), "tiles")
-    stars = tiles.filter("id <> pivot").groupBy(F.col("id").alias("b"), F.col("pivot").alias("a")).count() \
-        .groupBy("b").agg(F.max(F.struct("count", F.negative("a").alias("a"))).alias("most")).select((-F.col("most.a")).alias("a"), "b")
+    stars = tiles.filter("id <> pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
     links = stored(linked_pairs(stored(bounded_pairs(stars, classes), "pairs"), documents), "star-links")
     found = components(links)
     rest = stored(unsettled_pairs(tiles, classes, found), "pairs")
