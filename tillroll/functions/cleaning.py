@@ -27,8 +27,3 @@ def code(c: Column | str) -> Column:
 def money(c: Column | str) -> Column:
     """Money as decimal(12,2), rounded half-up."""
     return _col(c).cast(MONEY)
-
-
-def exact_amount(c: Column, dtype: T.DecimalType = AMOUNT) -> Column:
-    """Round an exact decimal expression half-up into ``dtype``."""
-    return F.round(c, dtype.scale).cast(dtype)

@@ -181,13 +181,6 @@ def sales_rejects(receipts: DataFrame, receipt_lines: DataFrame, customer_keys:
     return to_rejects(rows.filter(F.col("reason").isNotNull()))
 
 
-def new_sales_rows(current_fact: DataFrame, classified: DataFrame, run_date: dt.date | None) -> DataFrame:
-    """Loadable rows whose key is not yet in ``current_fact`` (insert-only)."""
-    fact = to_fact(classified.filter(F.col("reason").isNull()), run_date)
-    keys = current_fact.select("order_month", "receipt_id", "line_no")
-    return fact.join(keys, ["order_month", "receipt_id", "line_no"], "left_anti")
-
-
 def refresh_sales_fact(current_fact: DataFrame, receipts: DataFrame, receipt_lines: DataFrame,
                        dim_customer: DataFrame, dim_product: DataFrame,
                        run_date: dt.date | None = None) -> tuple[DataFrame, DataFrame]:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.schedule import load_date
 from tillroll.operators import batches, catalog, checks, dimensions, identity, profiling
 from tillroll.operators.sales import receipt_headers
-from tillroll.plans import backfill, masters, placeholders, recommendations, reports, surrogate_keys, tax
+from tillroll.plans import backfill, customer_counts, masters, placeholders, recommendations, reports, surrogate_keys, tax
 from tillroll.plans.star import build_star
 from tillroll.plans.stores import build_store_dim as _store_dim
 from tillroll.plans.stores import missing_store_days as _missing_store_days
@@ -467,6 +467,12 @@ def store_weekday_profile(spark, source_dir):
     return reports.store_weekday_profile(_fact(spark, source_dir)[1].fact_sales)
 
 
+def distinct_customers_any_period(spark, source_dir):
+    """Different customers per month and per year up to it, by store and overall, from stored daily summaries."""
+    summaries = _stored(customer_counts.summarise(_fact(spark, source_dir)[1].fact_sales), "daily-customers")
+    return customer_counts.customers_in_periods(summaries, customer_counts.months_and_years(summaries))
+
+
 def recommend_products(spark, source_dir):
     """Ten products for every customer known at ``MAILING_DATE``, learnt from the sales before it."""
     checkpoint_root(spark)

@@ -295,7 +295,10 @@ def cohort_retention_monthly(fact: DataFrame) -> DataFrame:
 
 
 def customer_rfm_scores(fact: DataFrame, reference_date=None) -> DataFrame:
-    """Recency, frequency and monetary value with quintile scores at a reference date."""
+    """Recency, frequency and monetary value with quintile scores at a reference date.
+
+    By default that is the day after the latest sale; without sales there are no customers to score.
+    """
     import datetime as dt
 
     from tillroll.functions.schedule import date_lit
@@ -307,7 +310,7 @@ def customer_rfm_scores(fact: DataFrame, reference_date=None) -> DataFrame:
     ident = _identified(fact)
     if reference_date is None:
         latest = fact.agg(F.max("order_date")).collect()[0][0]
-        ref = date_lit(latest + dt.timedelta(days=1))
+        ref = date_lit(latest + dt.timedelta(days=1)) if latest else F.lit(None).cast("date")
     else:
         ref = date_lit(reference_date if isinstance(reference_date, dt.date) else dt.date.fromisoformat(reference_date))
     rows = ident.filter(F.col("order_date") < ref)

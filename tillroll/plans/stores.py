@@ -24,8 +24,12 @@ def build_store_dim(stores: DataFrame, countries: DataFrame, reference_date: dt.
 
 
 def missing_store_days(receipts: DataFrame, stores: DataFrame) -> DataFrame:
-    """Unbroken runs of days on which an open store delivered no receipt, between the first and last day of all receipts."""
+    """Unbroken runs of days on which an open store delivered no receipt, between the first and last day of all receipts.
+
+    Without any receipt there are no such days.
+    """
     first, last = receipts.agg(F.to_date(F.min("ordered_at")), F.to_date(F.max("ordered_at"))).first()
+    stores = stores.filter(F.lit(first is not None))
     opened = F.greatest("opened_on", F.lit(first).cast("date"))
     closed = F.least(F.date_sub("closed_on", 1), F.lit(last).cast("date"))
     # The days around the open time bound the gaps at its ends.
