@@ -41,7 +41,7 @@ MINIMUMS = 16
 SHINGLE_BITS = 3
 SET_BITS = 1024
 # Bytes of signatures compared at a time.
-TOGETHER = 32 << 20
+TOGETHER = 4 << 20
 BLOCK = 1024
 # Ids whose texts are read again may be sent to every task up to this many.
 MAX_BROADCAST_IDS = 2_000_000

@@ -19,7 +19,7 @@ from __future__ import annotations
 import itertools
 import re
 from array import array
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -33,8 +33,9 @@ from tillroll.llm.vocabularies import PIECES, vocabulary_path
 
 MARK = "▁"
 MARKED_WORD = re.compile(f"{MARK}+[^{MARK}]*")
-# Distinct words that each Python process remembers from one batch to the next.
-REMEMBERED = 150_000
+# Distinct words, and characters of them, that a task remembers from one batch to the next.
+REMEMBERED = 100_000
+REMEMBERED_CHARS = 4 << 20
 # Words are gathered for one trie from so much text.
 TRIE_BYTES = 4 << 20
 NO_MERGE = 1 << 30
@@ -69,7 +70,7 @@ class PieceModel:
                 for character in reversed(piece):
                     node = node.setdefault(character, {})
                 node[""] = r
-        self.words: dict[str, bytes] = {}
+        self.forget()
 
     def _halves(self, piece: str) -> tuple[int, int] | None:
         """The last two pieces left when ``piece`` is merged from its characters; none if merging stops early."""
@@ -155,13 +156,20 @@ class PieceModel:
         for text in texts:
             distinct.update(MARKED_WORD.findall(text))
         new = distinct.difference(self.words)
-        if len(self.words) + len(new) > REMEMBERED:
-            self.words, new = {}, distinct
+        self.chars += sum(map(len, new))
+        if len(self.words) + len(new) > REMEMBERED or self.chars > REMEMBERED_CHARS:
+            self.words, new, self.chars = {}, distinct, sum(map(len, distinct))
         if len(self.fits) > 2 * REMEMBERED:
             self.fits = {}
         self.words |= self.encode_words(new)
         return [np.frombuffer(b"".join(map(self.words.__getitem__, MARKED_WORD.findall(text))), np.int32) for text in texts]
 
+    def forget(self) -> None:
+        """Free what was remembered: the process goes on to other tasks."""
+        self.words: dict[str, bytes] = {}
+        self.chars = 0
+        self.fits = {}
+
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.surface.__getitem__, ids.tolist())).decode(errors="replace").removeprefix(" ")
 
@@ -183,7 +191,13 @@ def encode(documents: DataFrame, model: str | None = None) -> DataFrame:
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.ListArray.from_arrays(bounds, np.concatenate(ids))],
                                              ["doc_id", "piece_ids"])
 
-    return map_arrow(documents.select(F.col("doc_id").cast("long"), "text"), encoded, "doc_id long, piece_ids array<int>")
+    def over(batches: Iterator[pa.RecordBatch]):
+        for batch in batches:
+            if batch.num_rows:
+                yield from encoded(batch)
+        piece_model(model).forget()
+
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(over, "doc_id long, piece_ids array<int>")
 
 
 def decode(encoded: DataFrame, model: str | None = None) -> DataFrame:
