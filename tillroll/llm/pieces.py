@@ -34,7 +34,7 @@ from tillroll.llm.vocabularies import PIECES, vocabulary_path
 MARK = "▁"
 MARKED_WORD = re.compile(f"{MARK}+[^{MARK}]*")
 # Distinct words, and characters of them, that a task remembers from one batch to the next.
-REMEMBERED = 100_000
+REMEMBERED = 150_000
 REMEMBERED_CHARS = 4 << 20
 # Words are gathered for one trie from so much text.
 TRIE_BYTES = 4 << 20
@@ -165,10 +165,9 @@ class PieceModel:
         return [np.frombuffer(b"".join(map(self.words.__getitem__, MARKED_WORD.findall(text))), np.int32) for text in texts]
 
     def forget(self) -> None:
-        """Free what was remembered: the process goes on to other tasks."""
+        """Free the words: the process goes on to other tasks.  Which pieces fit together stays known."""
         self.words: dict[str, bytes] = {}
         self.chars = 0
-        self.fits = {}
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.surface.__getitem__, ids.tolist())).decode(errors="replace").removeprefix(" ")
