@@ -31,8 +31,15 @@ REACH = 2
 CAPITALS, REPEATED = np.uint64(0xCA95), np.uint64(0x2E9EA7)
 # A token seen so many times has half its weight.
 DOUBTED = 5
-# Vectors that are sent to every task.
-FREQUENT = 65_536
+# Vectors that are sent to every task, at 44 bytes each.
+FREQUENT = 524_288
+# Tokens seen up to so many times keep their neighbours' codes, at most 24 bytes, in place of 32 sums.
+FEW = 3
+WIDTHS = (np.int8, np.int16, np.int64)
+# Contexts that a task holds before it passes them on.
+HELD = 2_000_000
+# Steps of a vector's bytes in a length of one.
+UNIT = 100
 # The network learns from at most so many labelled documents, a fifth of them for the temperature.
 MAX_LABELLED = 20_000
 HIDDEN = 24
@@ -61,105 +68,252 @@ def tokens(part: Slice) -> tuple[np.ndarray, np.ndarray]:
     return hashed[order], np.searchsorted(part.offsets, begin[order], "right") - 1
 
 
-def fixed_entries(token: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places and signs of the entries of each token's random vector, one in each quarter of the dimensions."""
-    bits = mix(token, 17)[:, None] >> np.arange(0, 64, 64 // NONZERO, dtype=np.uint64)
-    width = DIMENSIONS // NONZERO
-    return (bits >> np.uint64(1)).astype(np.int64) % width + np.arange(0, DIMENSIONS, width), np.where(bits & np.uint64(1), 1.0, -1.0)
+def codes(token: np.ndarray) -> np.ndarray:
+    """Each token's random vector as 16 bits: place and sign of one entry in each quarter of the dimensions."""
+    bits = mix(token, 17)
+    return sum((bits >> np.uint64(16 * k) & np.uint64(15)) << np.uint64(4 * k) for k in range(NONZERO)).astype(np.uint16)
 
 
-def token_contexts(documents: DataFrame) -> DataFrame:
-    """``token`` (its hash), its count ``n`` and ``context``, the sum of its neighbours' random vectors.
+def binary(parts: list[tuple[np.ndarray, np.ndarray]], lengths: np.ndarray) -> pa.Array:
+    """Values of ``lengths`` bytes; each part is a mask of values and their bytes, one after another."""
+    data = np.empty(int(lengths.sum()), np.uint8)
+    for mask, filled in parts:
+        data[np.repeat(mask, lengths)] = filled.reshape(-1).view(np.uint8)
+    ends = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(ends), pa.py_buffer(data)])
+
+
+def read_binary(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Length of each value, and the bytes of all."""
+    _, ends, data = column.buffers()
+    ends = np.frombuffer(ends, np.int32)[column.offset:column.offset + len(column) + 1]
+    return np.diff(ends), np.frombuffer(data or b"", np.uint8)[ends[0]:ends[-1]]
+
+
+def added(owner: np.ndarray, code: np.ndarray, rows: int) -> np.ndarray:
+    """Sum of the random vectors ``code`` of each owner."""
+    total = np.zeros(rows * DIMENSIONS)
+    for k in range(NONZERO):
+        entry = code >> np.uint16(4 * k) & np.uint16(15)
+        place = owner * DIMENSIONS + k * (DIMENSIONS // NONZERO) + (entry >> np.uint16(1))
+        total += np.bincount(place, np.where(entry & np.uint16(1), 1.0, -1.0), len(total))
+    return total.astype(np.int64).reshape(rows, DIMENSIONS)
+
 
-    Each batch sums its own before they are shuffled by token.
+def context_batch(token: np.ndarray, n: np.ndarray, near: np.ndarray, near_bytes: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+    """``token``, ``n`` and ``context``: the neighbours' codes of tokens seen at most ``FEW`` times, the sums of others.
+
+    Sums take one, two or eight bytes a dimension, as they need; codes always take fewer bytes in all.
+    """
+    most = np.zeros(len(token), np.int64)
+    most[n > FEW] = np.abs(sums).max(1, initial=0)
+    size = np.where(n <= FEW, 0, np.where(most < 1 << 7, 1, np.where(most < 1 << 15, 2, 8)))
+    parts = [(size == 0, near)] + [(size == kind().itemsize, sums[size[n > FEW] == kind().itemsize].astype(kind)) for kind in WIDTHS]
+    context = binary(parts, np.where(size == 0, near_bytes, size * DIMENSIONS))
+    return pa.RecordBatch.from_arrays([pa.array(token.view(np.int64)), pa.array(n.astype(np.int64)), context], ["token", "n", "context"])
+
+
+def context_sums(column: pa.Array) -> np.ndarray:
+    """The sums that contexts stand for."""
+    lengths, data = read_binary(column)
+    few = lengths < DIMENSIONS
+    total = added(np.repeat(np.arange(len(lengths)), np.where(few, lengths // 2, 0)), data[np.repeat(few, lengths)].view(np.uint16), len(lengths))
+    for kind in WIDTHS:
+        this = lengths == kind().itemsize * DIMENSIONS
+        total[this] = data[np.repeat(this, lengths)].view(kind).reshape(-1, DIMENSIONS)
+    return total
+
+
+def contexts_in(part: Slice) -> pa.RecordBatch:
+    """The contexts of one slice's tokens."""
+    hashed, row = tokens(part)
+    token, at, n = np.unique(hashed, return_inverse=True, return_counts=True)
+    of, by = [at[:0]], [at[:0]]
+    for step in range(1, REACH + 1):
+        together = row[step:] == row[:-step]
+        left, right = at[:-step][together], at[step:][together]
+        of += [left, right]
+        by += [right, left]
+    of, near = np.concatenate(of), codes(token)[np.concatenate(by)]
+    few = n[of] <= FEW
+    order = np.argsort(of[few], kind="stable")
+    often = np.cumsum(n > FEW) - 1
+    return context_batch(token, n, near[few][order], 2 * np.bincount(of[few], minlength=len(token)),
+                         added(often[of[~few]], near[~few], int((n > FEW).sum())))
+
+
+def add_contexts(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """One row for each token of a batch ordered by token."""
+    token = batch.column("token").to_numpy()
+    first = np.flatnonzero(np.append(True, token[1:] != token[:-1]))
+    n = np.add.reduceat(batch.column("n").to_numpy(), first)
+    lengths, data = read_binary(batch.column("context"))
+    many = np.repeat(n > FEW, np.diff(np.append(first, len(token))))
+    sums = context_sums(batch.column("context").filter(pa.array(many)))
+    start = np.flatnonzero(np.append(True, token[many][1:] != token[many][:-1])) if many.any() else np.empty(0, np.int64)
+    sums = np.add.reduceat(sums, start, axis=0) if len(start) else sums
+    # Codes of one token lie side by side already.
+    return context_batch(token[first], n, data[np.repeat(~many, lengths)], np.add.reduceat(lengths, first), sums)
+
+
+def one_batch(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    return pa.Table.from_batches(batches).combine_chunks().to_batches()[0]
+
+
+def add_up(df: DataFrame, key: str, add, *order) -> DataFrame:
+    """One row for each ``key``: ``add(batch)`` merges the neighbouring rows of a key within a batch.
+
+    Rows are ordered by ``key``, then ``order``, so a task holds one batch whatever the size of its keys.
     """
-    width = DIMENSIONS + 1
+    def over(batches):
+        last = None
+        for batch in batches:
+            if batch.num_rows:
+                whole = add(one_batch([last, batch]) if last else batch)
+                yield whole.slice(0, whole.num_rows - 1)
+                last = whole.slice(whole.num_rows - 1)
+        if last:
+            yield last
 
-    def neighbours(batch: pa.RecordBatch):
-        found, sums = [], []
-        for part in slices(batch.column("text")):
-            hashed, row = tokens(part)
-            token, at = np.unique(hashed, return_inverse=True)
-            place, sign = fixed_entries(token)
-            total = np.zeros(len(token) * width)
-            total[DIMENSIONS::width] = np.bincount(at, minlength=len(token))
-            for step in range(1, REACH + 1):
-                together = row[step:] == row[:-step]
-                left, right = at[:-step][together], at[step:][together]
-                for of, by in ((left, right), (right, left)):
-                    for k in range(NONZERO):
-                        total += np.bincount(of * width + place[by, k], sign[by, k], len(total))
-            found.append(token)
-            sums.append(total.astype(np.int32).reshape(-1, width))
-        token = np.concatenate(found)
-        if len(token):
-            order = np.argsort(token, kind="stable")
-            token, first = np.unique(token[order], return_index=True)
-            total = np.add.reduceat(np.concatenate(sums)[order], first, axis=0, dtype=np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(token.view(np.int64)), pa.ListArray.from_arrays(np.arange(0, total.size + 1, width, np.int32), total.ravel())], ["token", "sums"])
+    return df.repartition(key).sortWithinPartitions(key, *order).mapInArrow(over, df.schema)
 
-    total = [F.sum(F.col("sums")[i]) for i in range(width)]
-    return map_arrow(documents.select("text"), neighbours, "token long, sums array<int>") \
-        .groupBy("token").agg(total[-1].alias("n"), F.array(*total[:-1]).alias("context"))
 
+def token_contexts(documents: DataFrame) -> DataFrame:
+    """``token`` (its hash), its count ``n`` and ``context``, the packed sum of its neighbours' random vectors.
 
-def token_vectors(contexts: pa.RecordBatch, total: int) -> np.ndarray:
-    """Direction of each token's context, added to a random one of its own.
+    Each task adds up its own, about ``HELD`` rows at a time, before they are shuffled by token.
+    """
+    def merged(held):
+        batch = one_batch(held)
+        return add_contexts(batch.take(pa.array(np.argsort(batch.column("token").to_numpy(), kind="stable"))))
+
+    def neighbours(batches):
+        held, rows = [], 0
+        for batch in batches:
+            for part in slices(batch.column("text")):
+                found = contexts_in(part)
+                if found.num_rows:
+                    held.append(found)
+                    rows += found.num_rows
+                if rows > HELD:
+                    held = [merged(held)]
+                    rows = held[0].num_rows
+                    if rows > HELD // 2:
+                        yield held.pop()
+                        rows = 0
+        if held:
+            yield merged(held)
+
+    return add_up(documents.select("text").mapInArrow(neighbours, "token long, n long, context binary"), "token", add_contexts)
+
+
+def token_vectors(contexts: pa.RecordBatch, total: int) -> tuple[np.ndarray, np.ndarray]:
+    """Direction of each token's context, added to a random one of its own, in bytes; and its weight.
 
     Frequent tokens weigh less, and so do tokens too rare for their neighbours to say much.
     """
-    context = contexts.column("context").flatten().to_numpy().reshape(-1, DIMENSIONS).astype(float)
+    context = context_sums(contexts.column("context")).astype(float)
     bits = mix(contexts.column("token").to_numpy().view(np.uint64), 29)[:, None] >> np.arange(DIMENSIONS, dtype=np.uint64)
     own = np.where(bits & np.uint64(1), 1.0, -1.0) / np.sqrt(DIMENSIONS)
     unit = context / np.maximum(1e-9, np.linalg.norm(context, axis=1, keepdims=True))
-    n = contexts.column("n").to_numpy()[:, None]
-    return ((unit + own) * n / (n + DOUBTED) / np.sqrt(1 + 50 * n / max(1, total))).astype(np.float32)
+    n = contexts.column("n").to_numpy()
+    return np.rint((unit + own) * UNIT).astype(np.int8), (n / (n + DOUBTED) / np.sqrt(1 + 50 * n / max(1, total)) / UNIT).astype(np.float32)
 
 
 def vector_array(vectors: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(0, vectors.size + 1, DIMENSIONS, np.int32), vectors.ravel())
 
 
+def same_length(values: np.ndarray) -> pa.Array:
+    """Rows of an array as binary values."""
+    return binary([(np.ones(len(values), bool), values)], np.full(len(values), values.itemsize * DIMENSIONS))
+
+
+def add_vectors(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """One row for each document of a batch ordered by ``row``: the weighted sum of its vectors of bytes or floats."""
+    row = batch.column("row").to_numpy()
+    first = np.flatnonzero(np.append(True, row[1:] != row[:-1]))
+    lengths, data = read_binary(batch.column("vector"))
+    vectors = np.empty((len(row), DIMENSIONS))
+    for kind in (np.int8, np.float32):
+        this = lengths == kind().itemsize * DIMENSIONS
+        vectors[this] = data[np.repeat(this, lengths)].view(kind).reshape(-1, DIMENSIONS)
+    vectors *= batch.column("weight").to_numpy()[:, None]
+    kept = batch.take(pa.array(first))
+    return pa.RecordBatch.from_arrays(
+        [*(kept.column(name) for name in ("row", "doc_id", "n_tokens")), pa.array(np.ones(len(first), np.float32)),
+         same_length(np.add.reduceat(vectors, first, axis=0).astype(np.float32))], batch.schema.names)
+
+
+def least_frequent(contexts: DataFrame) -> int:
+    """The count from which on at most ``FREQUENT`` tokens are as frequent, found from a few hundred levels of counts."""
+    levels = contexts.groupBy(F.floor(20 * F.log("n"))).agg(F.min("n").alias("n"), F.count("*").alias("tokens")).collect()
+    least, tokens = 1 << 62, 0
+    for level in sorted(levels, key=lambda level: -level.n):
+        tokens += level.tokens
+        if tokens > FREQUENT:
+            break
+        least = level.n
+    return least
+
+
 def document_vectors(documents: DataFrame) -> DataFrame:
     """``doc_id`` and ``vector``, the mean over the text's tokens; zeros for a text without any."""
     contexts = stored(token_contexts(documents), "contexts")
     total = contexts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    # Ordered by counts alone, so that no task sorts the contexts.
-    last = contexts.select("n", "token").orderBy(F.desc("n"), F.desc("token")).limit(FREQUENT).agg(F.min(F.struct("n", "token"))).first()[0]
-    often = (F.col("n") > last.n) | (F.col("n") == last.n) & (F.col("token") >= last.token) if last else F.lit(False)
-    top = contexts.filter(often).toArrow().combine_chunks()
+    often = F.col("n") >= least_frequent(contexts)
+
+    def frequent_vectors(batch: pa.RecordBatch):
+        direction, weight = token_vectors(batch, total)
+        yield pa.RecordBatch.from_arrays([batch.column("token"), pa.array(weight), same_length(direction)], ["token", "weight", "vector"])
+
+    top = map_arrow(contexts.filter(often), frequent_vectors, "token long, weight float, vector binary").toArrow()
     token = top.column("token").to_numpy().view(np.uint64)
     order = np.argsort(token)
-    vectors = np.concatenate([token_vectors(batch, total) for batch in top.to_batches()] or [np.zeros((0, DIMENSIONS), np.float32)])
-    shared = documents.sparkSession.sparkContext.broadcast((token[order], vectors[order]))
+    directions = np.frombuffer(b"".join(top.column("vector").to_pylist()), np.int8).reshape(-1, DIMENSIONS)
+    shared = documents.sparkSession.sparkContext.broadcast((token[order], top.column("weight").to_numpy()[order], directions[order]))
 
     def summed(batch: pa.RecordBatch):
-        known, vectors = shared.value
+        known, weights, directions = shared.value
         for part in slices(batch.column("text")):
             hashed, row = tokens(part)
             rows = part.stop - part.start
-            at = np.searchsorted(known, hashed)
-            frequent = np.append(known, np.uint64(0))[at] == hashed
-            frequent &= at < len(known)
+            at = np.minimum(np.searchsorted(known, hashed), max(0, len(known) - 1))
+            frequent = known[at] == hashed if len(known) else np.zeros(len(hashed), bool)
             total = np.zeros((rows, DIMENSIONS), np.float32)
             filled, first = np.unique(row[frequent], return_index=True)
             if len(filled):
-                total[filled] = np.add.reduceat(vectors[at[frequent]], first, axis=0)
-            rare = np.searchsorted(row[~frequent], np.arange(rows + 1)).astype(np.int32)
+                at = at[frequent]
+                total[filled] = np.add.reduceat(directions[at] * weights[at][:, None], first, axis=0)
+            # Each rare token of a document once, with its count.
+            order = np.lexsort((hashed[~frequent], row[~frequent]))
+            rare, of = hashed[~frequent][order], row[~frequent][order]
+            first = np.flatnonzero(np.append(True, (rare[1:] != rare[:-1]) | (of[1:] != of[:-1]))[:len(rare)])
+            ends = np.searchsorted(of[first], np.arange(rows + 1)).astype(np.int32)
+            times = np.diff(np.append(first, len(rare))).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(name).slice(part.start, rows) for name in ("row", "doc_id")), pa.array(np.bincount(row, minlength=rows)),
-                 vector_array(total), pa.ListArray.from_arrays(rare, hashed[~frequent].view(np.int64))], ["row", "doc_id", "n_tokens", "frequent", "rare"])
+                [*(batch.column(name).slice(part.start, rows) for name in ("row", "doc_id")), pa.array(np.bincount(row, minlength=rows)), same_length(total),
+                 pa.ListArray.from_arrays(ends, rare[first].view(np.int64)), pa.ListArray.from_arrays(ends, times)],
+                ["row", "doc_id", "n_tokens", "vector", "rare", "times"])
+
+    def rare_vectors(batch: pa.RecordBatch):
+        direction, weight = token_vectors(batch, total)
+        weight *= batch.column("times").to_numpy()
+        yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(weight), same_length(direction)], ["row", "weight", "vector"])
 
-    def looked_up(batch: pa.RecordBatch):
-        yield pa.RecordBatch.from_arrays([batch.column("token"), vector_array(token_vectors(batch, total))], ["token", "vector"])
+    def mean(batch: pa.RecordBatch):
+        _, data = read_binary(batch.column("vector"))
+        vectors = data.view(np.float32).reshape(-1, DIMENSIONS) / np.maximum(1, batch.column("n_tokens").to_numpy())[:, None]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), vector_array(vectors.astype(np.float32))], ["doc_id", "vector"])
 
     rows = documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
-    coded = stored(map_arrow(rows, summed, "row long, doc_id long, n_tokens long, frequent array<float>, rare array<long>"), "coded")
-    rare = coded.select("row", F.explode("rare").alias("token")).join(map_arrow(contexts.filter(~often), looked_up, "token long, vector array<float>"), "token")         .groupBy("row").agg(F.array(*[F.sum(F.col("vector")[i]) for i in range(DIMENSIONS)]).alias("others"))
-    others = F.coalesce("others", F.array_repeat(F.lit(0.0), DIMENSIONS))
-    mean = F.zip_with("frequent", others, lambda a, b: ((a + b) / F.greatest("n_tokens", F.lit(1))).cast("float"))
-    return coded.join(rare, "row", "left").select("doc_id", mean.alias("vector"))
+    coded = stored(map_arrow(rows, summed, "row long, doc_id long, n_tokens long, vector binary, rare array<long>, times array<int>"), "coded")
+    pairs = coded.select("row", F.explode(F.arrays_zip("rare", "times")).alias("of")).select("row", F.col("of.rare").alias("token"), "of.times")
+    rare = map_arrow(pairs.join(contexts.filter(~often), "token"), rare_vectors, "row long, weight float, vector binary")
+    both = coded.select("row", "doc_id", "n_tokens", F.lit(1.0).cast("float").alias("weight"), "vector").unionByName(
+        rare.withColumns({"doc_id": F.lit(None).cast("long"), "n_tokens": F.lit(0).cast("long")}))
+    # A document's own row comes first: only it can have tokens.
+    return map_arrow(add_up(both, "row", add_vectors, F.desc("n_tokens")), mean, "doc_id long, vector array<float>")
 
 
 @dataclass
