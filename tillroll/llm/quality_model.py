@@ -37,7 +37,7 @@ FREQUENT = 524_288
 FEW = 3
 WIDTHS = (np.int8, np.int16, np.int64)
 # Contexts that a task holds before it passes them on.
-HELD = 2_000_000
+HELD = 400_000
 # Steps of a vector's bytes in a length of one.
 UNIT = 100
 # The network learns from at most so many labelled documents, a fifth of them for the temperature.
