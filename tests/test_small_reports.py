@@ -1,14 +1,17 @@
-"""Hand-worked results: customers in a period, missing store days, and scores without sales."""
+"""Hand-worked results: customers in a period, missing store days, scores without sales, tax and column profiles."""
 
 import datetime as dt
 from collections import defaultdict
+from decimal import Decimal
 
-from tests.builders import extracts, receipt
+from tests.builders import extracts, line, receipt
+from tillroll.operators.profiling import profile_source_columns
 from tillroll.plans import queries
 from tillroll.plans.customer_counts import add_sales, customers_in_periods, summarise
 from tillroll.plans.reports import customer_rfm_scores
 from tillroll.plans.star import build_star
 from tillroll.plans.stores import missing_store_days
+from tillroll.plans.tax import monthly_tax_return
 from tillroll.sources.extracts import load_extracts
 
 DAY = dt.date(2016, 5, 1)
@@ -52,3 +55,26 @@ def test_without_receipts_no_store_day_is_missing(spark):
 
 def test_without_sales_nobody_is_scored(spark, small_dir):
     assert customer_rfm_scores(build_star(load_extracts(spark, small_dir)).fact_sales.limit(0)).count() == 0
+
+
+def test_tax_is_taken_back_once_in_the_month_of_the_first_return(spark):
+    stores = [(101, "A", "Lyon", "fr ", dt.date(2010, 1, 1), None, 5), (102, "B", "Quebec", "CA", dt.date(2010, 1, 1), None, 5)]
+    sold = "2016-05-02 10:00:00"
+    receipts = [receipt(1, None, sold, sold), receipt(1, None, sold, "2016-05-31 13:00:00", status=" returned"),
+                receipt(1, None, sold, "2016-07-01 10:00:00", status="CANCELLED"), receipt(2, None, sold, sold, store=102)]
+    lines = [line(1, 1, 10), line(1, 1, 10), line(1, 2, 10), line(2, 1, 10)]
+    fact = spark.createDataFrame([(1, 1, 101, Decimal("100")), (1, 2, 101, Decimal("10.05")), (2, 1, 102, Decimal("0.125"))],
+                                 "receipt_id long, line_no int, store_id int, net_amount decimal(18,4)").selectExpr("*", "date'2016-05-02' AS load_date")
+    ex = extracts(spark, receipts=receipts, lines=lines, stores=stores)
+    found = {(r.month, r.country_code): tuple(map(str, r[2:])) for r in monthly_tax_return(fact, ex.receipts, ex.receipt_lines, ex.stores).collect()}
+    # The return came after noon on the last day of May, so the run of 1 June picked it up.
+    assert found == {(201605, "FR"): ("0.200", "110.0500", "0.0000", "110.0500", "22.01"),
+                     (201606, "FR"): ("0.200", "0.0000", "110.0500", "-110.0500", "-22.01"),
+                     (201605, "CA"): ("0.200", "0.1250", "0.0000", "0.1250", "0.03")}
+
+
+def test_column_profiles(spark):
+    table = spark.createDataFrame([(1, "a", [1]), (1, None, [1]), (10, "A ", None), (9, "a", [1, 2])], "id long, name string, codes array<int>")
+    found = {tuple(r) for r in profile_source_columns({"items": table, "none": table.select("id").limit(0)}).collect()}
+    assert found == {("items", "id", 4, 0, 3, "1", "10"), ("items", "name", 4, 1, 2, None, None), ("items", "codes", 4, 1, 2, None, None),
+                     ("none", "id", 0, 0, 0, None, None)}
