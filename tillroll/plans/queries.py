@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.schedule import load_date
-from tillroll.operators import batches, catalog, checks, dimensions, identity, profiling
+from tillroll.operators import batches, catalog, checks, dimensions, identity, misspellings, profiling
 from tillroll.operators.sales import receipt_headers
-from tillroll.plans import backfill, customer_counts, masters, placeholders, recommendations, reports, surrogate_keys, tax
+from tillroll.plans import backfill, category_sequences, customer_counts, masters, placeholders, recommendations, reports, surrogate_keys, tax
 from tillroll.plans.star import build_star
 from tillroll.plans.stores import build_store_dim as _store_dim
 from tillroll.plans.stores import missing_store_days as _missing_store_days
@@ -337,6 +337,12 @@ def shopper_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame
     return identity.shopper_identity_clusters(_ex(spark, source_dir).shoppers)
 
 
+def misspelt_customer_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers of one town whose names are at most two typing errors apart, as candidates for a merge."""
+    checkpoint_root(spark)
+    return misspellings.misspelt_customer_pairs(_ex(spark, source_dir).shoppers)
+
+
 # -- reports over the fact ------------------------------------------------------
 def _fact(spark: SparkSession, source_dir: str):
     ex = _ex(spark, source_dir)
@@ -479,6 +485,13 @@ def recommend_products(spark, source_dir):
     return recommendations.recommend_products(_fact(spark, source_dir)[1].fact_sales, MAILING_DATE)
 
 
+def category_purchase_sequences(spark, source_dir):
+    """Categories that at least 5% of the customers buy one after another."""
+    ex, star = _fact(spark, source_dir)
+    histories = _stored(category_sequences.purchase_histories(star.fact_sales, ex.products), "purchase-histories")
+    return category_sequences.category_purchase_sequences(histories)
+
+
 def forecast_store_daily_net(spark, source_dir):
     ex, star = _fact(spark, source_dir)
     return reports.forecast_store_daily_net(star.fact_sales, ex.stores)
