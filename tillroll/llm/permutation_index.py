@@ -13,6 +13,8 @@ their queries, so that no task grows with the data.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,8 +29,11 @@ PIVOTS = 256
 POSTED = 8
 PROBED = 32
 BLOCK = 8192
-# Queries whose inner products with a block are held at a time.
-TOGETHER = 256
+# Share of a block that gets true inner products, and the least number for each neighbour wanted ...
+RERANKED = 0.25
+LEAST = 4
+# ... and the mean number of places moved up to which all others do as well.
+CLOSE = 32
 
 
 def valid(vectors: DataFrame) -> DataFrame:
@@ -83,17 +88,23 @@ def search_classes(classes: DataFrame, queries: DataFrame, pivots: np.ndarray, n
         return df.join(bounded_broadcast(cut), "pivot").select(
             "pivot", mine.alias(own), F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other), "class", "v")
 
+    shared = classes.sparkSession.sparkContext.broadcast(pivots)
+
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
         out = []
         if len(left) and len(right):
             ids, of = left.column("class").to_numpy(), right.column("class").to_numpy()
             vectors, wanted = matrix(left.column("v")), matrix(right.column("v"))
-            take = min(len(ids), nearest)
-            for start in range(0, len(of), TOGETHER):
-                for i, score in enumerate(wanted[start:start + TOGETHER] @ vectors.T, start):
-                    near = np.flatnonzero(score >= np.partition(score, len(ids) - take)[len(ids) - take])
-                    best = near[np.lexsort((ids[near], -score[near]))[:take]]
-                    out.append((np.full(take, of[i]), ids[best], score[best]))
+            by_pivot = np.ascontiguousarray(places(vectors, shared.value).T)
+            first = min(len(ids), max(LEAST * nearest, math.ceil(RERANKED * len(ids))))
+            for query, vector, place in zip(of, wanted, places(wanted, shared.value)):
+                own = np.flatnonzero(place < PROBED)
+                moved = np.abs(by_pivot[own] - place[own, None]).sum(0, dtype=np.int32)
+                close = np.flatnonzero(moved <= max(np.partition(moved, first - 1)[first - 1], CLOSE * len(own)))
+                score, take = vectors[close] @ vector, min(len(close), nearest)
+                near = np.flatnonzero(score >= np.partition(score, len(close) - take)[len(close) - take])
+                best = near[np.lexsort((ids[close[near]], -score[near]))[:take]]
+                out.append((np.full(take, query), ids[close[best]], score[best]))
         query, found, score = map(np.concatenate, zip(*out)) if out else (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
         return pa.table({"query": query, "class": found, "score": score})
 
