@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 from decimal import Decimal
 from itertools import combinations, product
 
@@ -46,6 +47,14 @@ def test_misspelt_names_equal_a_comparison_of_all_pairs(spark):
         assert set(found) == {p for p in expected if 1 <= p[2] <= most}
 
 
+def test_names_are_not_sent_to_every_task(spark):
+    # Each name has up to a hundred keys, so even a small table of names makes a large one of keys.
+    checkpoint_root(spark)
+    pairs = misspelt_customer_pairs(extracts(spark, [shopper(1, "2016-01-01 08:00:00")]).shoppers)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"SortMergeJoin \[city#\d+, pieces#", plan) and not re.search(r"BroadcastHashJoin \[city#\d+, pieces#", plan)
+
+
 def follows(days, sequence):
     at = 0
     for day in days:
