@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import demo_extracts, extracts, product, shopper, ts
-from tillroll.operators import batches, catalog, dimensions
+from tillroll.operators import batches, catalog, dimensions, sales
 from tillroll.operators.sales import sales_fact, sales_rejects
 from tillroll.plans.star import build_star
 
@@ -159,3 +159,13 @@ def test_history_rerun_closes_open_rows(spark):
     first = extended.filter("customer_id = 1").orderBy("valid_from").collect()
     assert [r["is_current"] for r in first] == [False, True]
     assert first[0]["valid_to"] == first[1]["valid_from"]
+
+
+def test_full_load_grows_in_tasks_and_joins_many_keys_alike(spark, monkeypatch):
+    ex = demo_extracts(spark)
+    rows = lambda: [sorted(map(str, df.collect())) for df in (build_star(ex).fact_sales, build_star(ex).sales_rejects)]
+    sent = rows()
+    monkeypatch.setattr(sales, "MAX_SENT_KEYS", 0)
+    assert rows() == sent and all(sent)
+    monkeypatch.setattr(sales, "LINES_PER_TASK", 1)
+    assert sales.arrived_lines(ex.receipts, ex.receipt_lines).rdd.getNumPartitions() == ex.receipt_lines.count()
