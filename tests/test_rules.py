@@ -169,3 +169,11 @@ def test_full_load_grows_in_tasks_and_joins_many_keys_alike(spark, monkeypatch):
     assert rows() == sent and all(sent)
     monkeypatch.setattr(sales, "LINES_PER_TASK", 1)
     assert sales.arrived_lines(ex.receipts, ex.receipt_lines).rdd.getNumPartitions() == ex.receipt_lines.count()
+
+
+def test_receipts_after_the_cut_off_are_not_read(spark, tmp_path, capsys):
+    ex = demo_extracts(spark)
+    ex.receipts.write.parquet(f"{tmp_path}/receipts")
+    stored = spark.read.parquet(f"{tmp_path}/receipts")
+    sales.arrived_lines(stored, ex.receipt_lines, ts("2015-03-13 12:00:00")).explain()
+    assert "LessThan(received_at" in capsys.readouterr().out
