@@ -47,3 +47,7 @@ def test_fact_reads_only_needed_line_columns(spark, small_dir):
 
 def test_top_k_limits_groups_before_the_shuffle(spark, small_dir):
     assert "WindowGroupLimit" in _plan(queries.top_customers_by_year(spark, small_dir))
+
+
+def test_sales_are_summed_by_customer_before_they_meet_the_segment(spark, small_dir):
+    assert "HashAggregate(keys=[customer_id" in _plan(queries.net_sales_by_segment_category_year(spark, small_dir))

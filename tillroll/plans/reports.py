@@ -21,14 +21,18 @@ def net_sales_by_segment_category_year(fact: DataFrame, dim_customer: DataFrame,
     The warehouse's acceptance report: anonymous lines form the null
     segment, products without a category the null category.
     """
-    seg = dim_customer.select("customer_id", "segment")
-    cat = dim_product.select("product_id", "category_name")
-    rows = fact.join(seg, "customer_id", "left").join(cat, "product_id", "left")
-    return rows.groupBy("segment", "category_name", F.year("order_date").alias("year")).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_distinct("receipt_id").alias("receipts"),
-        F.sum("net_amount").cast(SUM).alias("net_amount"),
-    )
+    from tillroll.operators.sales import look_up
+
+    # A receipt has one customer.  Summed by receipt and then by customer, the very many lines
+    # without a customer, or of a house account, meet their segment as a few rows.
+    rows = look_up(fact, dim_product.select("product_id", "category_name"), "product_id")
+    per_receipt = rows.groupBy("receipt_id", "customer_id", "category_name", _year().alias("year")).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("net_amount").alias("net_amount"))
+    per_customer = per_receipt.groupBy("customer_id", "category_name", "year").agg(
+        F.sum("lines").alias("lines"), F.count("receipt_id").alias("receipts"), F.sum("net_amount").alias("net_amount"))
+    return per_customer.join(dim_customer.select("customer_id", "segment"), "customer_id", "left") \
+        .groupBy("segment", "category_name", "year").agg(
+            F.sum("lines").alias("lines"), F.sum("receipts").alias("receipts"), F.sum("net_amount").cast(SUM).alias("net_amount"))
 
 
 def _identified(fact: DataFrame) -> DataFrame:
@@ -103,7 +107,8 @@ def sales_rollup_by_geography(fact: DataFrame, store_dim: DataFrame) -> DataFram
 
 def sales_cube_channel_segment(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Net sales for every combination of channel and segment, with totals."""
-    rows = fact.join(dim_customer.select("customer_id", "segment"), "customer_id", "left")
+    sums = fact.groupBy("channel", "customer_id").agg(F.sum("net_amount").alias("net_amount"))
+    rows = sums.join(dim_customer.select("customer_id", "segment"), "customer_id", "left")
     cube = rows.cube("channel", "segment").agg(
         F.grouping("channel").alias("_gc"), F.grouping("segment").alias("_gs"),
         F.count_distinct("customer_id").alias("customers"),
