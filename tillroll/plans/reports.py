@@ -288,12 +288,13 @@ def cohort_retention_monthly(fact: DataFrame) -> DataFrame:
     """Retention of customer cohorts by month of first purchase."""
     from tillroll.functions.schedule import months_between_yyyymm
 
-    active = _identified(fact).select("customer_id", "order_month").distinct()
-    cohort = active.groupBy("customer_id").agg(F.min("order_month").alias("cohort_month"))
-    sizes = cohort.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    rows = active.join(cohort, "customer_id").groupBy("cohort_month", "order_month").agg(
-        F.count(F.lit(1)).alias("active_customers"))
-    return rows.join(sizes, "cohort_month").select(
+    # A customer has one row a month at most, so a window over them stays small.
+    active = _identified(fact).select("customer_id", "order_month").distinct() \
+        .withColumn("cohort_month", F.min("order_month").over(Window.partitionBy("customer_id")))
+    rows = active.groupBy("cohort_month", "order_month").agg(F.count(F.lit(1)).alias("active_customers"))
+    # All members of a cohort buy in its first month.
+    size = F.max(F.when(F.col("order_month") == F.col("cohort_month"), F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    return rows.withColumn("cohort_size", size).select(
         "cohort_month", months_between_yyyymm(F.col("order_month"), F.col("cohort_month")).alias("months_after"),
         "cohort_size", "active_customers",
         (F.col("active_customers") / F.col("cohort_size")).cast("double").alias("retention"))
