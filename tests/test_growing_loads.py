@@ -20,3 +20,7 @@ def _builds(df) -> int:
 
 def test_cohorts_need_the_fact_once(spark, small_dir):
     assert _builds(queries.cohort_retention_monthly(spark, small_dir)) == 2
+
+
+def test_new_and_returning_customers_need_the_fact_once(spark, small_dir):
+    assert _builds(queries.new_vs_returning_by_month(spark, small_dir)) == 2

@@ -145,8 +145,8 @@ def new_vs_returning_by_month(fact: DataFrame) -> DataFrame:
     """Per order month, first-time versus returning identified customers."""
     ident = _identified(fact)
     per = ident.groupBy("customer_id", "order_month").agg(F.sum("net_amount").alias("net"))
-    first = per.groupBy("customer_id").agg(F.min("order_month").alias("first_month"))
-    rows = per.join(first, "customer_id")
+    # A customer has one row a month at most, so a window over them stays small.
+    rows = per.withColumn("first_month", F.min("order_month").over(Window.partitionBy("customer_id")))
     is_new = F.col("order_month") == F.col("first_month")
     zero = F.lit(0).cast(SUM)
     return rows.groupBy("order_month").agg(
