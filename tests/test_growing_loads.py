@@ -24,3 +24,8 @@ def test_cohorts_need_the_fact_once(spark, small_dir):
 
 def test_new_and_returning_customers_need_the_fact_once(spark, small_dir):
     assert _builds(queries.new_vs_returning_by_month(spark, small_dir)) == 2
+
+
+@pytest.mark.parametrize("name", ["forecast_store_daily_net", "store_daily_moving_average"])
+def test_daily_sums_are_kept(spark, small_dir, name):
+    assert _builds(getattr(queries, name)(spark, small_dir)) == 0

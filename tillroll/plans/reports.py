@@ -252,9 +252,17 @@ def store_month_over_month(fact: DataFrame) -> DataFrame:
     return rows.select("store_id", "order_month", "net_amount", "prev_net", growth.alias("growth"))
 
 
+def _daily_sums(fact: DataFrame) -> DataFrame:
+    """Net sales of each store and day with sales, kept, as its users read them several times."""
+    from tillroll.session import checkpoint_root
+
+    checkpoint_root(fact.sparkSession)
+    return fact.groupBy("store_id", "order_date").agg(F.sum("net_amount").cast(SUM).alias("day_net")).checkpoint(eager=True)
+
+
 def store_daily_net(fact: DataFrame) -> DataFrame:
     """Every calendar day from a store's first to last sale, with its net sales (0 if none)."""
-    per = fact.groupBy("store_id", "order_date").agg(F.sum("net_amount").cast(SUM).alias("day_net"))
+    per = _daily_sums(fact)
     span = per.groupBy("store_id").agg(F.min("order_date").alias("_a"), F.max("order_date").alias("_b"))
     days = span.select("store_id", F.explode(F.sequence("_a", "_b")).alias("day"))
     return days.join(per.withColumnRenamed("order_date", "day"), ["store_id", "day"], "left") \
@@ -510,8 +518,8 @@ def forecast_store_daily_net(fact: DataFrame, stores: DataFrame, horizon_days: i
     weekday over the last ``weeks`` weeks, or since the store's first sale
     if that is later.  Days without sales count as zero.
     """
-    per = fact.groupBy("store_id", F.col("order_date").alias("day")).agg(F.sum("net_amount").cast(SUM).alias("day_net"))
-    last = fact.agg(F.max("order_date")).first()[0]
+    per = _daily_sums(fact).withColumnRenamed("order_date", "day")
+    last = per.agg(F.max("day")).first()[0]
     end = F.lit(last).cast("date")
     first = per.groupBy("store_id").agg(F.greatest(F.min("day"), F.date_sub(end, 7 * weeks - 1)).alias("_first"))
     days = first.select("store_id", F.explode(F.sequence("_first", end)).alias("day"))
