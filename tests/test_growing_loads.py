@@ -29,3 +29,14 @@ def test_new_and_returning_customers_need_the_fact_once(spark, small_dir):
 @pytest.mark.parametrize("name", ["forecast_store_daily_net", "store_daily_moving_average"])
 def test_daily_sums_are_kept(spark, small_dir, name):
     assert _builds(getattr(queries, name)(spark, small_dir)) == 0
+
+
+def test_runs_of_many_keys_are_looked_up_alike_in_more_tasks(spark, monkeypatch):
+    ex = demo_extracts(spark)
+    columns = ["receipt_id", "line_no", "customer_run", "product_run", "load_run"]
+    sent = _rows(backfill.line_timeline(ex).select(*columns))
+    monkeypatch.setattr(sales, "MAX_SENT_KEYS", 0)
+    monkeypatch.setattr(sales, "LINES_PER_TASK", 1)
+    timeline = backfill.line_timeline(ex)
+    assert _rows(timeline.select(*columns)) == sent
+    assert timeline.rdd.getNumPartitions() == ex.receipt_lines.count()
