@@ -40,3 +40,8 @@ def test_runs_of_many_keys_are_looked_up_alike_in_more_tasks(spark, monkeypatch)
     timeline = backfill.line_timeline(ex)
     assert _rows(timeline.select(*columns)) == sent
     assert timeline.rdd.getNumPartitions() == ex.receipt_lines.count()
+
+
+def test_an_earlier_run_leaves_out_later_receipts(spark):
+    seen = backfill.line_timeline(demo_extracts(spark), backfill.FIRST_RUN)
+    assert {r.receipt_id for r in seen.collect()} == {100, 101}
