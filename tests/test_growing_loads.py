@@ -45,3 +45,11 @@ def test_runs_of_many_keys_are_looked_up_alike_in_more_tasks(spark, monkeypatch)
 def test_an_earlier_run_leaves_out_later_receipts(spark):
     seen = backfill.line_timeline(demo_extracts(spark), backfill.FIRST_RUN)
     assert {r.receipt_id for r in seen.collect()} == {100, 101}
+
+
+def test_seeding_a_warehouse_decides_on_the_lines_once(spark, scratch, monkeypatch):
+    made, timeline = [], backfill.line_timeline
+    monkeypatch.setattr(backfill, "line_timeline", lambda *args: made.append(args) or timeline(*args))
+    wh = warehouse.Warehouse(spark, scratch)
+    backfill.seed_state(wh, demo_extracts(spark), backfill.FIRST_RUN)
+    assert len(made) == 1 and wh.fact_sales().count() == 2
