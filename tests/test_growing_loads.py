@@ -53,3 +53,13 @@ def test_seeding_a_warehouse_decides_on_the_lines_once(spark, scratch, monkeypat
     wh = warehouse.Warehouse(spark, scratch)
     backfill.seed_state(wh, demo_extracts(spark), backfill.FIRST_RUN)
     assert len(made) == 1 and wh.fact_sales().count() == 2
+
+
+def test_a_large_load_is_written_by_more_tasks(spark, scratch, monkeypatch):
+    tasks, write = [], storage.write_parts
+    monkeypatch.setattr(warehouse, "ROWS_PER_FILE", 1)
+    monkeypatch.setattr(warehouse, "LINES_PER_TASK", 1)
+    monkeypatch.setattr(storage, "write_parts", lambda rows, *args: tasks.append(rows.rdd.getNumPartitions()) or write(rows, *args))
+    wh = warehouse.Warehouse(spark, scratch)
+    wh.run(demo_extracts(spark))
+    assert tasks == [wh.fact_sales().count()] and tasks[0] > spark.sparkContext.defaultParallelism
