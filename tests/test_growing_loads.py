@@ -63,3 +63,11 @@ def test_a_large_load_is_written_by_more_tasks(spark, scratch, monkeypatch):
     wh = warehouse.Warehouse(spark, scratch)
     wh.run(demo_extracts(spark))
     assert tasks == [wh.fact_sales().count()] and tasks[0] > spark.sparkContext.defaultParallelism
+
+
+def test_only_sales_of_merged_customers_move(spark):
+    star = build_star(demo_extracts(spark))
+    clusters = spark.createDataFrame([(1, 1), (2, 1)], "shopper_id long, cluster_id long")
+    moved = masters.merge_duplicate_customers(star.dim_customer, clusters, star.fact_sales).fact_sales
+    assert {(r.receipt_id, r.customer_id) for r in moved.collect()} == {(100, 1), (101, 1), (102, None), (104, 1)}
+    assert _builds(moved) == 2

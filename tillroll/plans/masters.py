@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.sales import look_up
+
 MERGED = ("customer_name", "email", "city", "country_code", "segment")
 
 
@@ -37,6 +39,7 @@ def merge_duplicate_customers(dim_customer: DataFrame, clusters: DataFrame, fact
     masters = merged.join(sales, "master_id", "left").select(
         F.col("master_id").alias("customer_id"), *MERGED, "members", F.coalesce("receipts", F.lit(0)).cast("long").alias("receipts"),
         F.coalesce("net", F.lit(0)).cast("decimal(28,4)").alias("net_amount"))
-    identified = fact.filter(F.col("customer_id").isNotNull()).join(members, "customer_id", "left") \
+    # Most customers are their own master, so the sales are compared with the few that aren't.
+    moved = look_up(fact, members.filter("master_id <> customer_id"), "customer_id") \
         .withColumn("customer_id", F.coalesce("master_id", "customer_id")).select(*fact.columns)
-    return MasterCustomers(masters, members, identified.unionByName(fact.filter(F.col("customer_id").isNull())))
+    return MasterCustomers(masters, members, moved)
