@@ -71,3 +71,11 @@ def test_only_sales_of_merged_customers_move(spark):
     moved = masters.merge_duplicate_customers(star.dim_customer, clusters, star.fact_sales).fact_sales
     assert _builds(moved) == 2
     assert {(r.receipt_id, r.customer_id) for r in moved.collect()} == {(100, 1), (101, 1), (102, None), (104, 1)}
+
+
+def test_sums_by_store_and_product_are_dealt_over_more_tasks(spark, small_dir, monkeypatch):
+    shares = _rows(queries.category_share_by_store(spark, small_dir))
+    monkeypatch.setattr(sales, "MAX_SENT_KEYS", 0)
+    monkeypatch.setattr(sales, "LINES_PER_TASK", 500)
+    dealt = queries.category_share_by_store(spark, small_dir)
+    assert _builds(dealt) == 5 and _rows(dealt) == shares

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.schedule import load_date
 from tillroll.operators import batches, catalog, checks, dimensions, identity, misspellings, profiling
-from tillroll.operators.sales import receipt_headers
+from tillroll.operators.sales import line_tasks, receipt_headers
 from tillroll.plans import backfill, category_sequences, customer_counts, masters, placeholders, recommendations, reports, surrogate_keys, tax
 from tillroll.plans.star import build_star
 from tillroll.plans.stores import build_store_dim as _store_dim
@@ -382,8 +382,8 @@ def store_rank_in_region_by_year(spark, source_dir):
 
 
 def category_share_by_store(spark, source_dir):
-    star = _fact(spark, source_dir)[1]
-    return reports.category_share_by_store(star.fact_sales, star.dim_product)
+    ex, star = _fact(spark, source_dir)
+    return reports.category_share_by_store(star.fact_sales, star.dim_product, line_tasks(ex.receipt_lines))
 
 
 def new_vs_returning_by_month(spark, source_dir):

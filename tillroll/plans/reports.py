@@ -130,11 +130,20 @@ def store_rank_in_region_by_year(fact: DataFrame, store_dim: DataFrame) -> DataF
     )
 
 
-def category_share_by_store(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
-    """Each product category's share of every store's net sales."""
+def category_share_by_store(fact: DataFrame, dim_product: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Each product category's share of every store's net sales.
+
+    Stores sell so many products that the sums by product are nearly as many
+    as the lines: they are dealt over ``tasks`` tasks, if given.
+    """
+    from tillroll.operators.sales import look_up
+
     # Summed by product first, so that a product on very many lines meets its category as a few rows.
-    sums = fact.groupBy("store_id", "product_id").agg(F.sum("net_amount").alias("net_amount"))
-    rows = sums.join(dim_product.select("product_id", "category_name"), "product_id", "left")
+    lines = fact.select("store_id", "product_id", "net_amount")
+    if tasks is not None:
+        lines = lines.repartition(tasks, "store_id", "product_id")
+    sums = lines.groupBy("store_id", "product_id").agg(F.sum("net_amount").alias("net_amount"))
+    rows = look_up(sums, dim_product.select("product_id", "category_name"), "product_id", tasks, ("store_id",))
     per = rows.groupBy("store_id", "category_name").agg(F.sum("net_amount").cast(SUM).alias("net_amount"))
     total = F.sum("net_amount").over(Window.partitionBy("store_id"))
     return per.select("store_id", "category_name", "net_amount",
