@@ -4,7 +4,7 @@ import pytest
 
 from tests.builders import demo_extracts
 from tillroll.operators import sales
-from tillroll.plans import backfill, masters, queries, warehouse
+from tillroll.plans import backfill, masters, queries, reports, warehouse
 from tillroll.plans.star import build_star
 from tillroll.sources import storage
 
@@ -79,3 +79,16 @@ def test_sums_by_store_and_product_are_dealt_over_more_tasks(spark, small_dir, m
     monkeypatch.setattr(sales, "LINES_PER_TASK", 500)
     dealt = queries.category_share_by_store(spark, small_dir)
     assert _builds(dealt) == 5 and _rows(dealt) == shares
+
+
+def test_pairs_are_counted_in_more_tasks(spark, monkeypatch):
+    bought = [(r, p, 1) for r in range(6) for p in (1, 2, 3 + r)] + [(6, 1, 1), (6, 2, -1)]
+    fact = spark.createDataFrame(bought, "receipt_id long, product_id long, quantity int")
+    monkeypatch.setattr(sales, "LINES_PER_TASK", 1)
+    monkeypatch.setattr(reports, "PAIRS_PER_LINE", 0.5)
+    for keys in (sales.MAX_SENT_KEYS, 0):
+        monkeypatch.setattr(sales, "MAX_SENT_KEYS", keys)
+        pairs = reports.product_pairs_in_baskets(fact, 6)
+        # The six full baskets hold 18 pairs, dealt over 36 tasks.
+        assert "product_b" in (plan := pairs._jdf.queryExecution().executedPlan().toString()) and ", 36), REPARTITION_BY_NUM" in plan
+        assert [(r.product_a, r.product_b, r.together, round(r.support, 6), r.confidence_a_to_b) for r in pairs.collect()] == [(1, 2, 6, 0.857143, 6 / 7)]

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SUM = T.DecimalType(28, 4)
+# A pair of products takes less room than a line: one task counts so many times more of them.
+PAIRS_PER_LINE = 4
 
 
 def net_sales_by_segment_category_year(fact: DataFrame, dim_customer: DataFrame,
@@ -411,22 +413,31 @@ def product_pairs_in_baskets(fact: DataFrame, min_receipts: int = 20) -> DataFra
     """Product pairs bought together in at least ``min_receipts`` receipts.
 
     Only products that are themselves in ``min_receipts`` baskets can be in
-    such a pair, so baskets are pruned to those before pairing.
+    such a pair, so baskets are pruned to those before pairing.  Baskets and
+    pairs are dealt over numbers of tasks that grow with them.
     """
+    from tillroll.operators.sales import LINES_PER_TASK, line_tasks, look_up
     from tillroll.session import checkpoint_root
 
     checkpoint_root(fact.sparkSession)
-    # Baskets are read four times below; materialise them once.
+    # Baskets are read several times below, and so are the products' counts; materialise them once.
     items = fact.filter(F.col("quantity") > 0).select("receipt_id", "product_id").distinct().checkpoint(eager=True)
-    n_baskets = items.select("receipt_id").distinct().count()
-    support = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("_s"))
+    tasks = line_tasks(items)
+    size = F.col("size")
+    baskets = items.repartition(tasks, "receipt_id").groupBy("receipt_id").agg(F.count(F.lit(1)).alias("size")).agg(
+        F.count(F.lit(1)).alias("baskets"), F.sum(size * (size - 1) / 2).alias("pairs")).first()
+    n_baskets, pair_tasks = baskets.baskets, max(tasks, int((baskets.pairs or 0) // (PAIRS_PER_LINE * LINES_PER_TASK)))
+    support = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("_s")).checkpoint(eager=True)
     frequent = support.filter(F.col("_s") >= min_receipts)
-    kept = items.join(frequent.select("product_id"), "product_id", "left_semi")
+    # Most lines are of frequent products, so they are compared with the others.
+    rare = support.filter(F.col("_s") < min_receipts).select("product_id", F.lit(True).alias("_rare"))
+    kept = look_up(items, rare, "product_id", tasks, ("receipt_id",)).filter(F.col("_rare").isNull()) \
+        .select("receipt_id", "product_id").repartition(tasks, "receipt_id")
     a = kept.select("receipt_id", F.col("product_id").alias("product_a"))
     b = kept.select("receipt_id", F.col("product_id").alias("product_b"))
     pairs = a.join(b, "receipt_id").filter(F.col("product_a") < F.col("product_b"))
-    together = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("together")) \
-        .filter(F.col("together") >= min_receipts)
+    together = pairs.select("product_a", "product_b").repartition(pair_tasks, "product_a", "product_b") \
+        .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("together")).filter(F.col("together") >= min_receipts)
     sa = frequent.select(F.col("product_id").alias("product_a"), F.col("_s").alias("_sa"))
     sb = frequent.select(F.col("product_id").alias("product_b"), F.col("_s").alias("_sb"))
     rows = together.join(sa, "product_a").join(sb, "product_b")
