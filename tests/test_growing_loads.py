@@ -92,3 +92,14 @@ def test_pairs_are_counted_in_more_tasks(spark, monkeypatch):
         # The six full baskets hold 18 pairs, dealt over 36 tasks.
         assert "product_b" in (plan := pairs._jdf.queryExecution().executedPlan().toString()) and ", 36), REPARTITION_BY_NUM" in plan
         assert [(r.product_a, r.product_b, r.together, round(r.support, 6), r.confidence_a_to_b) for r in pairs.collect()] == [(1, 2, 6, 0.857143, 6 / 7)]
+
+
+def test_an_audit_groups_stored_lines_in_more_tasks(spark, scratch, monkeypatch):
+    ex, wh = demo_extracts(spark), warehouse.Warehouse(spark, scratch)
+    wh.run(ex)
+    wh.append_fact(wh.fact_sales().filter("receipt_id = 100"))
+    monkeypatch.setattr(sales, "LINES_PER_TASK", 1)
+    audit = wh.audit_fact(ex)
+    # Receipts and lines of the expected fact, and the stored lines, which aren't grouped before they are dealt.
+    assert _builds(audit) == 3 and "partial_count(distinct" not in audit._jdf.queryExecution().executedPlan().toString()
+    assert [(r.stored_lines, r.expected_lines, r.duplicate_keys, r.matches) for r in audit.collect()] == [(9, 6, 3, False)]
