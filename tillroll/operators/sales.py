@@ -146,11 +146,13 @@ def arrived_lines(receipts: DataFrame, receipt_lines: DataFrame, seen_before: dt
 def look_up(lines: DataFrame, keyed: DataFrame, key: str, tasks: int | None = None, own: tuple[str, ...] = ("receipt_id", "line_no")) -> DataFrame:
     """``lines`` left-joined to the rows of ``keyed``, unique by ``key``.
 
-    Few rows are sent to every task.  With more, each key's lines are looked
-    up in parts, and lines without a key are dealt over all tasks: over
-    ``tasks`` of them, if given.  The columns ``own`` tell lines apart.
+    Few rows are sent to every task, unless the session has automatic
+    broadcasts switched off.  Else each key's lines are looked up in parts,
+    and lines without a key are dealt over all tasks: over ``tasks`` of them,
+    if given.  The columns ``own`` tell lines apart.
     """
-    if keyed.limit(MAX_SENT_KEYS + 1).count() <= MAX_SENT_KEYS:
+    may_send = not lines.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    if may_send and keyed.limit(MAX_SENT_KEYS + 1).count() <= MAX_SENT_KEYS:
         return lines.join(F.broadcast(keyed), key, "left")
     own = F.xxhash64(*own)
     part = F.when(F.col(key).isNull(), own).otherwise(F.pmod(own, F.lit(PRODUCT_SPREAD)))
